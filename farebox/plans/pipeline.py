@@ -48,11 +48,11 @@ class TripPipeline:
         """The lookup as the reload step stores it (null tokens cleaned)."""
         return clean_lookup(self.table(self.zones_table))
 
-    def staged(self, files: DataFrame | None = None) -> DataFrame:
+    def staged(self, files: DataFrame | None = None, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
         """Staged rows of both feeds; ``files`` restricts them to part of the listing."""
         listing = self.files if files is None else files
-        y = staging.stage_raw(self._rows_of(self.yellow_raw, files), "yellow", listing)
-        g = staging.stage_raw(self._rows_of(self.green_raw, files), "green", listing)
+        y = staging.stage_raw(self._rows_of(self.yellow_raw, files), "yellow", listing, extra)
+        g = staging.stage_raw(self._rows_of(self.green_raw, files), "green", listing, extra)
         return y.unionByName(g)
 
     @staticmethod
@@ -62,8 +62,9 @@ class TripPipeline:
         paths = bounded_broadcast(files.select(F.col("file_path").alias("_path")).distinct())
         return raw.join(paths, raw["src_file"] == paths["_path"], "left_semi")
 
-    def silver(self, files: DataFrame | None = None) -> DataFrame:
-        return silver.build_silver(self.staged(files), self.lookup)
+    def silver(self, files: DataFrame | None = None, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+        staged = self.staged(files, extra)
+        return silver.silver_batch(staged, self.lookup, tuple(name for _, name in extra))
 
     @cached_property
     def dim_zone(self) -> DataFrame:

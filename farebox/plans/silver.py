@@ -38,9 +38,9 @@ def valid_period(staged: DataFrame) -> DataFrame:
     return staged.filter(in_valid_period("pickup_datetime", "dropoff_datetime"))
 
 
-def latest_versions(hashed: DataFrame) -> DataFrame:
-    """One row per trip_hash, by the silver version order."""
-    return dedup_latest(hashed, "trip_hash", VERSION_ORDER)
+def latest_versions(hashed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per trip_hash, by the silver version order (extra columns break final ties)."""
+    return dedup_latest(hashed, "trip_hash", VERSION_ORDER + list(extra))
 
 
 def enrich_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -59,15 +59,15 @@ def enrich_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.drop("_pu_id", "_do_id")
 
 
-def silver_batch(staged: DataFrame, lookup: DataFrame) -> DataFrame:
+def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Period filter, trip key, latest version per key, zone names; silver layout.
 
     Deduplication runs before enrichment so the one shuffle carries the
     narrow staged rows; the names are a function of the ids, so the result is
     the same as enriching first.
     """
-    latest = latest_versions(with_trip_hash(valid_period(staged)))
-    return enrich_zones(latest, lookup).select(*SILVER_COLUMNS)
+    latest = latest_versions(with_trip_hash(valid_period(staged)), extra)
+    return enrich_zones(latest, lookup).select(*SILVER_COLUMNS, *extra)
 
 
 def build_silver(staged: DataFrame, lookup: DataFrame) -> DataFrame:

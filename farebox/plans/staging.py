@@ -79,13 +79,15 @@ def variant_getter(column: str = "v") -> Getter:
     return get
 
 
-def stage_raw(raw: DataFrame, service: str, files: DataFrame) -> DataFrame:
+def stage_raw(raw: DataFrame, service: str, files: DataFrame, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """Stage raw rows of one feed, lineage taken from the landing listing.
 
     ``files`` is the listing (``file_path``, ``year``, ``month``,
     ``modified_at``); src_year and src_month come from it, and the file's
     ``modified_at`` stands in for the load time. Rows are matched by
     ``src_file``; the listing is broadcast only after its size is checked.
+    ``extra`` carries further raw columns as ``(raw key, output name)`` after
+    the staged layout, null where the feed lacks them.
     """
     listing = bounded_broadcast(files.select(
         F.col("file_path").alias("_file"),
@@ -93,16 +95,22 @@ def stage_raw(raw: DataFrame, service: str, files: DataFrame) -> DataFrame:
         F.col("month").cast("long").alias("src_month"),
         F.col("modified_at").cast("timestamp_ntz").alias("ingest_ts"),
     ))
-    typed = raw.select(*typed_trip_columns(raw_getter(raw), service), F.col("src_file"))
+    get = raw_getter(raw)
+    extras = [get(key, raw.schema[key].dataType.simpleString() if key in raw.columns else "string").alias(name)
+              for key, name in extra]
+    typed = raw.select(*typed_trip_columns(get, service), F.col("src_file"), *extras)
     joined = typed.join(listing, typed["src_file"] == listing["_file"], "left")
     return joined.select(*[F.lit(None).cast("string").alias("run_id") if c == "run_id" else F.col(c)
-                           for c in STAGED_COLUMNS])
+                           for c in STAGED_COLUMNS], *[name for _, name in extra])
 
 
 def stage_bronze(bronze: DataFrame, service: str) -> DataFrame:
     """Stage bronze rows of one feed; lineage columns are carried from bronze."""
     typed = typed_trip_columns(variant_getter("v"), service)
-    return bronze.select(*typed, *[F.col(c) for c in LINEAGE_COLUMNS]).select(*STAGED_COLUMNS)
+    lineage = [F.col("run_id").cast("string"), F.col("ingest_ts").cast("timestamp_ntz"),
+               F.col("src_year").cast("long").alias("src_year"), F.col("src_month").cast("long").alias("src_month"),
+               F.col("src_file")]
+    return bronze.select(*typed, *lineage).select(*STAGED_COLUMNS)
 
 
 def stage_trips(yellow_raw: DataFrame, green_raw: DataFrame, files: DataFrame) -> DataFrame:
