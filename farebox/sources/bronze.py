@@ -166,3 +166,17 @@ def committed_rows(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
         return bronze.limit(0)
     ok_runs = bounded_broadcast(log.filter(F.col("status") == "ok").select("run_id").distinct())
     return bronze.join(ok_runs, "run_id", "left_semi")
+
+
+# Reference SQL (DuckDB dialect) for deciding which landed files to load.
+FILES_TO_LOAD_SQL = """
+WITH c AS (SELECT file_path, lower(trim(service)) AS service, year, month, size_bytes, modified_at
+           FROM landed_files WHERE lower(trim(service)) IN ('yellow', 'green')),
+j AS (SELECT c.file_path, c.service, c.year, c.month, count(r.file_path) AS log_rows,
+             count(*) FILTER (WHERE r.status = 'ok') AS ok_rows,
+             count(*) FILTER (WHERE r.status = 'ok' AND r.size_bytes = c.size_bytes
+                                    AND r.modified_at = c.modified_at) AS same_rows
+      FROM c LEFT JOIN load_runs r ON c.file_path = r.file_path GROUP BY 1, 2, 3, 4)
+SELECT file_path, service, year, month,
+       CASE WHEN log_rows = 0 THEN 'new' WHEN ok_rows = 0 THEN 'failed' ELSE 'changed' END AS reason
+FROM j WHERE same_rows = 0 ORDER BY file_path"""
