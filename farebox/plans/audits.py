@@ -215,7 +215,7 @@ _VALID = ("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL "
           "AND pickup_datetime BETWEEN TIMESTAMP '2009-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00' "
           "AND dropoff_datetime BETWEEN TIMESTAMP '2009-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00'")
 
-# Reference SQL (DuckDB dialect) for the audits, over the raw tables.
+# Cross-check SQL (DuckDB dialect) for the audits, over the raw tables.
 PERIOD_FILTER_AUDIT_SQL = _with_pipeline("""
 r AS (SELECT service_type, src_year, src_month,
              CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'null_time'

@@ -42,7 +42,7 @@ def build_fact(silver: DataFrame, dim: DataFrame) -> DataFrame:
     return lookup_zone_keys(silver, dim).select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the dimension and the fact, as WITH-clause
+# Cross-check SQL (DuckDB dialect) for the dimension and the fact, as WITH-clause
 # fragments following the lookup and silver fragments.
 DIM_ZONE_SQL_CTE = """
 dim_zone AS (

@@ -83,7 +83,7 @@ def _pipeline_sql_prefix() -> str:
                                SILVER_TRIPS_SQL_CTE, DIM_ZONE_SQL_CTE, FACT_TRIPS_SQL_CTE])
 
 
-# Reference SQL (DuckDB dialect): the WITH clause that defines staged, lookup,
+# Cross-check SQL (DuckDB dialect): the WITH clause that defines staged, lookup,
 # zones, silver, dim_zone and fact over the raw tables. Report SQL appends a
 # final SELECT to it.
 PIPELINE_SQL_WITH = _pipeline_sql_prefix()

@@ -210,7 +210,7 @@ def _with_fact(select: str) -> str:
     return PIPELINE_SQL_WITH + ",\n" + select
 
 
-# Reference SQL (DuckDB dialect) for each report, over the raw tables. Money is
+# Cross-check SQL (DuckDB dialect) for each report, over the raw tables. Money is
 # summed as DECIMAL and means are rounded half away from zero in integer
 # arithmetic, matching the Spark plans.
 _MINUTES = "date_diff('minute', pickup_datetime, dropoff_datetime)"

@@ -80,7 +80,7 @@ def with_partition_columns(silver: DataFrame) -> DataFrame:
     return silver.withColumn("pickup_month", year_month("pickup_datetime"))
 
 
-# Reference SQL (DuckDB dialect) for silver, as a WITH-clause fragment that
+# Cross-check SQL (DuckDB dialect) for silver, as a WITH-clause fragment that
 # follows the staged and lookup fragments.
 SILVER_TRIPS_SQL_CTE = """
 hashed AS (

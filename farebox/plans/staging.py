@@ -118,7 +118,7 @@ def stage_trips(yellow_raw: DataFrame, green_raw: DataFrame, files: DataFrame) -
     return stage_raw(yellow_raw, "yellow", files).unionByName(stage_raw(green_raw, "green", files))
 
 
-# Reference SQL (DuckDB dialect) for the staged rows, as a WITH-clause
+# Cross-check SQL (DuckDB dialect) for the staged rows, as a WITH-clause
 # fragment over the raw tables; tests compare the Spark plan with it.
 STAGED_TRIPS_SQL_CTE = """
 files AS (

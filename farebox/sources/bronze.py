@@ -168,7 +168,7 @@ def committed_rows(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
     return bronze.join(ok_runs, "run_id", "left_semi")
 
 
-# Reference SQL (DuckDB dialect) for deciding which landed files to load.
+# Cross-check SQL (DuckDB dialect) for deciding which landed files to load.
 FILES_TO_LOAD_SQL = """
 WITH c AS (SELECT file_path, lower(trim(service)) AS service, year, month, size_bytes, modified_at
            FROM landed_files WHERE lower(trim(service)) IN ('yellow', 'green')),

@@ -93,7 +93,7 @@ def unique_lookup(lookup: DataFrame) -> DataFrame:
             .select("location_id", "z.borough", "z.zone_name"))
 
 
-# Reference SQL (DuckDB dialect): the cleaned lookup of a raw lookup table,
+# Cross-check SQL (DuckDB dialect): the cleaned lookup of a raw lookup table,
 # and one row per id as used for enrichment. ``{table}`` names the raw table.
 LOOKUP_SQL_CTE = """
 lookup AS (
