@@ -88,6 +88,10 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     spark = source.sparkSession
     data_cols = [c for c in source.columns if c not in partition_cols]
     target = read_if_exists(spark, path)
+    if target is not None:
+        # The batch is used twice (touched partitions, then the merge itself):
+        # materialise it once so its plan runs once and stays fixed.
+        source = cut_lineage(source)
     if target is None:
         (source.write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
         return {"mode": "create"}

@@ -201,7 +201,8 @@ def backfill_periods(spark: SparkSession, data_dir: str, periods: list[tuple[str
                      ) -> DataFrame:
     """Many service-months in one run from empty stores (default: every landed trip month)."""
     store = Store(fresh_root(spark, "backfill"))
-    return jobs.run_periods(spark, _tables(spark, data_dir), store, periods or _all_periods(spark, data_dir))
+    return jobs.run_periods(spark, _tables(spark, data_dir), store, periods or _all_periods(spark, data_dir),
+                            fail_on_empty=False)
 
 
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,17 +210,18 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(fresh_root(spark, "restart"))
     periods = _all_periods(spark, data_dir)
     try:
-        jobs.run_periods(spark, _tables(spark, data_dir), store, periods, stop_after_bronze_append=True)
+        jobs.run_periods(spark, _tables(spark, data_dir), store, periods, stop_after_bronze_append=True,
+                         fail_on_empty=False)
     except RuntimeError:
         pass
-    jobs.run_periods(spark, _tables(spark, data_dir), store, periods)
+    jobs.run_periods(spark, _tables(spark, data_dir), store, periods, fail_on_empty=False)
     return jobs.read_silver(spark, store)
 
 
 def run_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written to bronze by each load run of a full backfill."""
     store = Store(fresh_root(spark, "runs"))
-    jobs.run_periods(spark, _tables(spark, data_dir), store, _all_periods(spark, data_dir))
+    jobs.run_periods(spark, _tables(spark, data_dir), store, _all_periods(spark, data_dir), fail_on_empty=False)
     parts = [jobs.committed_bronze(spark, store, s) for s in SERVICES]
     b = None
     for part in parts:

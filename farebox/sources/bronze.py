@@ -103,15 +103,16 @@ def bronze_rows(raw: DataFrame, service: str, load: DataFrame) -> DataFrame:
 def load_bronze(spark: SparkSession, raw_by_service: dict[str, DataFrame], files: DataFrame,
                 runs: DataFrame | None, bronze_path, runs_path: str,
                 loaded_at: dt.datetime | None = None, token: str | None = None,
-                fail_after_append: bool = False) -> DataFrame:
+                fail_after_append: bool = False, raise_on_empty: bool = True) -> DataFrame:
     """Append every file that is not already loaded unchanged; return per-file rows appended.
 
     ``bronze_path(service)`` names each service's bronze folder. The load log
     at ``runs_path`` is appended with one ``ok`` row per file only after the
     bronze append succeeded; a service-month whose files hold no rows gets
     ``failed`` rows and raises ``LoadCheckFailure`` after the others are
-    recorded. ``fail_after_append`` stops right after the bronze append, as a
-    crash before the log is written would.
+    recorded (with ``raise_on_empty`` off, they are only recorded as failed).
+    ``fail_after_append`` stops right after the bronze append, as a crash
+    before the log is written would.
     """
     token = token or uuid.uuid4().hex
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -150,7 +151,7 @@ def load_bronze(spark: SparkSession, raw_by_service: dict[str, DataFrame], files
     log.write.mode("append").parquet(runs_path)
     empty = [tuple(r) for r in per_file.filter("_month_rows = 0")
              .select("service", "year", "month").distinct().collect()]
-    if empty:
+    if empty and raise_on_empty:
         raise LoadCheckFailure(f"service-months whose files hold no rows: {sorted(empty)}")
     return per_file.select("file_path", "service", "year", "month", "rows_appended")
 
