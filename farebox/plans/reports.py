@@ -23,16 +23,25 @@ SERVICES = ["green", "yellow"]
 FIRST_QUARTER = (dt.date(2019, 1, 1), dt.date(2019, 3, 31))
 
 
+def prune_months(df: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """On a table stored by pickup month, also filter the partition column so
+    only the folders of the months in [lo, hi] are listed and read."""
+    if "pickup_month" not in df.columns:
+        return df
+    return df.filter(F.col("pickup_month").between(f"{lo:%Y-%m}", f"{hi:%Y-%m}"))
+
+
 def pickup_date_between(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Pickup date (time of day dropped) from ``first`` to ``last``: the whole last day counts."""
     lo = ntz_literal(dt.datetime.combine(first, dt.time()))
     hi = ntz_literal(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
-    return df.filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    return prune_months(df, first, last).filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
 
 
 def pickup_time_between(df: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Pickup timestamp inside [lo, hi]: a date bound ends at 00:00:00 of its day."""
-    return df.filter(F.col("pickup_datetime").between(ntz_literal(lo), ntz_literal(hi)))
+    return prune_months(df, lo.date(), hi.date()).filter(
+        F.col("pickup_datetime").between(ntz_literal(lo), ntz_literal(hi)))
 
 
 def monthly_revenue(fact: DataFrame, first: dt.date = FIRST_QUARTER[0],
