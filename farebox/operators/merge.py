@@ -55,6 +55,16 @@ def sync_columns(target: DataFrame, source_schema) -> DataFrame:
         for f in source_schema.fields])
 
 
+def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Ask AQE to rebalance rows by the table's partition columns before a partitioned write.
+
+    Each task then writes few partition folders (few, larger files), while AQE
+    still splits a partition that is too large (a hot month) across several
+    tasks and coalesces small ones, so no single task receives a whole month.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
         return spark.read.format(fmt).load(path)
@@ -93,7 +103,7 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
         # materialise it once so its plan runs once and stays fixed.
         source = cut_lineage(source)
     if target is None:
-        (source.write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+        balanced(source, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return {"mode": "create"}
     same_layout = ([(f.name, f.dataType) for f in target.select(*data_cols, *partition_cols).schema.fields]
                    == [(f.name, f.dataType) for f in source.select(*data_cols, *partition_cols).schema.fields]
@@ -102,11 +112,11 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     if not same_layout:
         synced = sync_columns(target, source.schema)
         merged = cut_lineage(merge(synced).select(*source.columns))
-        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        balanced(merged, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return {"mode": "rewrite"}
     touched = [tuple(r) for r in source.select(*partition_cols).distinct().collect()]
     stored = _partition_filter(target.select(*source.columns), partition_cols, touched)
     merged = merge(stored).select(*source.columns)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced(merged, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return {"mode": "partitions", "touched": len(touched)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.expressions import in_valid_period, trip_hash, year_month
 from farebox.operators.dedup import dedup_latest
 from farebox.plans.staging import STAGED_COLUMNS
-from farebox.session import bounded_broadcast
+from farebox.session import bounded_broadcast, spread_small_input
 from farebox.sources.lookup import unique_lookup
 
 ZONE_COLUMNS = ["pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough"]
@@ -66,7 +66,7 @@ def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] =
     narrow staged rows; the names are a function of the ids, so the result is
     the same as enriching first.
     """
-    latest = latest_versions(with_trip_hash(valid_period(staged)), extra)
+    latest = latest_versions(with_trip_hash(spread_small_input(valid_period(staged))), extra)
     return enrich_zones(latest, lookup).select(*SILVER_COLUMNS, *extra)
 
 

@@ -70,3 +70,17 @@ def recommended_conf(input_bytes: int, cores: int, target_partition_bytes: int =
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than task slots.
+
+    A few large files with one row group each are read by a few tasks only;
+    per-row work after the scan (hashing, the map side of a shuffle) would then
+    leave most cores idle. Inputs that already have enough partitions, as any
+    large table does, are returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -125,8 +125,8 @@ def load_bronze(spark: SparkSession, raw_by_service: dict[str, DataFrame], files
                                    "modified_at", "run_id"))
     services = [r["service"] for r in load.select("service").distinct().collect()]
     for service in sorted(services):
-        (bronze_rows(raw_by_service[service], service, load)
-         .write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_path(service)))
+        rows = bronze_rows(raw_by_service[service], service, load).hint("rebalance", *BRONZE_PARTITIONS)
+        rows.write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(bronze_path(service))
     if fail_after_append:
         raise RuntimeError("load stopped after the bronze append, before its load records were written")
     per_file = load.withColumn("rows_appended", F.lit(0).cast("long"))
