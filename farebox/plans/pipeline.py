@@ -73,6 +73,14 @@ class TripPipeline:
     def fact(self, files: DataFrame | None = None) -> DataFrame:
         return gold.build_fact(self.silver(files), self.dim_zone)
 
+    def register_views(self) -> None:
+        """Name the layers as temporary views (staged_trips, silver_trips, dim_zone,
+        fct_trips) so they can be queried with ``spark.sql``; nothing is stored."""
+        self.staged().createOrReplaceTempView("staged_trips")
+        self.silver().createOrReplaceTempView("silver_trips")
+        self.dim_zone.createOrReplaceTempView("dim_zone")
+        self.fact().createOrReplaceTempView("fct_trips")
+
 
 def _pipeline_sql_prefix() -> str:
     from farebox.plans.gold import DIM_ZONE_SQL_CTE, FACT_TRIPS_SQL_CTE

@@ -72,9 +72,35 @@ def raw_getter(raw: DataFrame) -> Getter:
     return get
 
 
+# Unit of all-digit trip times in packed records (epoch offsets).
+EPOCH_TIME_UNIT = "MICROSECOND"
+
+
+def variant_time(v: Column, path: str, unit: str = EPOCH_TIME_UNIT) -> Column:
+    """A trip time from a packed record: a timestamp, timestamp text, or an epoch offset.
+
+    All-digit values are offsets from 1970-01-01 00:00:00 in ``unit``; other
+    values go through the timestamp cast. A present value that is neither
+    fails the query, so a bad record aborts its load instead of turning null.
+    """
+    text = F.try_variant_get(v, path, "string")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    value = (F.when(text.rlike("^-?[0-9]+$"), F.timestamp_add(unit, text.cast("long"), epoch))
+             .otherwise(F.try_variant_get(v, path, "timestamp_ntz")))
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"unreadable time at {path}: "), text)).cast("timestamp_ntz")
+                  ).otherwise(value)
+
+
 def variant_getter(column: str = "v") -> Getter:
-    """Read a top-level key of a packed raw record; keys are case-sensitive."""
+    """Read a top-level key of a packed raw record; keys are case-sensitive.
+
+    Numbers are read strictly (a non-numeric value fails the query); a key the
+    record lacks, or spelled with another case, reads as null.
+    """
     def get(key: str, kind: str) -> Column:
+        if kind == "timestamp_ntz":
+            return variant_time(F.col(column), f"$.{key}")
         return F.variant_get(F.col(column), f"$.{key}", kind)
     return get
 

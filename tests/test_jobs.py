@@ -95,3 +95,23 @@ def test_rekey_follows_new_numbering(spark, small_dir):
 def test_load_month_rejects_unknown_service(spark, small_dir):
     with pytest.raises(ValueError):
         QP.load_month(spark, small_dir, service="fhv")
+
+
+def test_landing_listing_reads_folders_not_contents(spark, small_dir):
+    from farebox.session import fresh_root
+    from farebox.sources import landing
+    p = TripPipeline(spark, small_dir)
+    root = fresh_root(spark, "listing") + "/landing"
+    landing.land_month(p.yellow_raw, p.files, root, "yellow", 2019, 3)
+    listed = landing.list_landing(spark, root).collect()
+    assert listed and all((r["service"], r["year"], r["month"]) == ("yellow", 2019, 3) for r in listed)
+    assert all(r["file_path"].startswith("landing/service=yellow/year=2019/month=03/") for r in listed)
+    inv = landing.landing_inventory(landing.list_landing(spark, root)).first()
+    assert inv["files"] == len(listed) and inv["size_bytes"] == sum(r["size_bytes"] for r in listed)
+
+
+def test_layers_as_sql_views(spark, small_dir):
+    p = TripPipeline(spark, small_dir)
+    p.register_views()
+    n = spark.sql("SELECT count(*) AS n FROM fct_trips").first()["n"]
+    assert n == spark.sql("SELECT count(*) AS n FROM silver_trips").first()["n"] > 0
