@@ -30,7 +30,8 @@ PARTITION_COLUMNS = ["service_type", "pickup_month"]
 
 
 def with_trip_hash(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("trip_hash", trip_hash(
+    """Add the trip key (spreading a few-split input over all task slots first)."""
+    return spread_small_input(staged).withColumn("trip_hash", trip_hash(
         "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "service_type"))
 
 
@@ -66,7 +67,7 @@ def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] =
     narrow staged rows; the names are a function of the ids, so the result is
     the same as enriching first.
     """
-    latest = latest_versions(with_trip_hash(spread_small_input(valid_period(staged))), extra)
+    latest = latest_versions(with_trip_hash(valid_period(staged)), extra)
     return enrich_zones(latest, lookup).select(*SILVER_COLUMNS, *extra)
 
 
