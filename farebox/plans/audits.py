@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions.expressions import (
     VALID_PERIOD_END, VALID_PERIOD_START, exact_ratio_round, money, month_text, ntz_literal,
-    rounded_count_share, rounded_money_sum, wallclock_seconds_between, year_month,
+    rounded_count_share, wallclock_seconds_between, year_month,
 )
 from farebox.operators.checks import null_counts, orphan_rows
-from farebox.plans.silver import VERSION_ORDER, latest_versions, valid_period, with_trip_hash
+from farebox.plans.silver import VERSION_ORDER, valid_period, with_trip_hash
 from farebox.plans.staging import NUMERIC_KEYS
 from farebox.session import bounded_broadcast
 

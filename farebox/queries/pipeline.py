@@ -20,7 +20,7 @@ from farebox.sources import bronze as bronze_src
 from farebox.sources import landing
 from farebox.sources.lookup import LOOKUP_COLUMNS, reload_lookup
 from farebox.sources.store import Store
-from farebox.sources.tables import SERVICES, read_table
+from farebox.sources.tables import SERVICES, normalise_service, read_table
 
 RESEND_SUFFIX = "-resend.parquet"
 
@@ -38,10 +38,10 @@ def _all_periods(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int
 def land_month(spark: SparkSession, data_dir: str, service: str = "yellow", year: int = 2019,
                month: int = 3) -> DataFrame:
     """Land one service-month under service=/year=/month= of a landing root."""
+    service = normalise_service(service)
     p = TripPipeline(spark, data_dir)
     store = Store(fresh_root(spark, "land"))
-    return landing.land_month(p.raw(service.strip().lower()) if service.strip().lower() in SERVICES
-                              else p.yellow_raw, p.files, store.landing, service, year, month)
+    return landing.land_month(p.raw(service), p.files, store.landing, service, year, month)
 
 
 def scan_service_month(spark: SparkSession, data_dir: str, service: str = "yellow", year: int = 2019,
