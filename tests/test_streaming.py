@@ -32,3 +32,20 @@ def test_hour_counts_stream_equals_batch_count(spark, small_dir):
         "service_type", F.window("pickup_datetime", "1 hour").start.alias("w")).count().collect())
     got = sorted(tuple(r) for r in streams.stream_pickup_hour_counts(spark, small_dir).collect())
     assert got == want
+
+
+def test_replayed_batch_changes_nothing(spark, small_dir):
+    """A micro-batch merged twice (a replay after a failure) leaves the table as after one merge."""
+    from farebox.operators.merge import merge_into_table
+    from farebox.plans.silver import PARTITION_COLUMNS, VERSION_ORDER, with_partition_columns
+    from farebox.session import fresh_root
+    p = TripPipeline(spark, small_dir)
+    path = fresh_root(spark, "replay") + "/silver"
+    batch = with_partition_columns(p.silver())
+    merge_into_table(path, batch, "trip_hash", PARTITION_COLUMNS, order=VERSION_ORDER)
+    once = spark.read.parquet(path).cache()
+    n = once.count()
+    merge_into_table(path, batch, "trip_hash", PARTITION_COLUMNS, order=VERSION_ORDER)
+    twice = spark.read.parquet(path)
+    assert twice.count() == n
+    assert twice.exceptAll(once).count() == 0
