@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import cut_lineage
+from farebox.session import bounded_broadcast, cut_lineage
 
 
 def upsert(target: DataFrame | None, source: DataFrame, key: str) -> DataFrame:
@@ -31,6 +31,21 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str) -> DataFrame:
     return target.join(keys, key, "left_anti").unionByName(source)
 
 
+def upsert_covering(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """``upsert`` for a source expected to hold nearly every stored key (a re-merge of everything).
+
+    The stored keys missing from the source are found with a key-only anti
+    join (a narrow shuffle); when there are few of them, the stored rows to
+    keep are picked with a broadcast semi join, so whole stored rows are never
+    shuffled. With many such keys it falls back to the plain anti join.
+    """
+    orphans = cut_lineage(target.select(key).join(source.select(key), key, "left_anti"))
+    if orphans.count() == 0:
+        return source
+    kept_keys = bounded_broadcast(orphans)
+    return target.join(kept_keys, key, "left_semi").unionByName(source)
+
+
 def upsert_if_newer(target: DataFrame | None, source: DataFrame, key: str,
                     order: Sequence[str]) -> DataFrame:
     """Like ``upsert``, but a source row replaces a stored row only if it sorts first.
@@ -86,13 +101,14 @@ def _partition_filter(df: DataFrame, partition_cols: Sequence[str], touched: lis
 
 
 def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Sequence[str],
-                     order: Sequence[str] | None = None) -> dict:
+                     order: Sequence[str] | None = None, covering: bool = False) -> dict:
     """Merge ``source`` into the Parquet table at ``path`` by ``key``; create it if absent.
 
     Same layout: only the partitions the source touches are read and replaced.
     Changed layout (columns added, dropped or retyped): the stored rows are
     brought to the source layout and the whole table is rewritten from a
-    checkpointed copy. ``order`` switches to newest-version-wins.
+    checkpointed copy. ``order`` switches to newest-version-wins; ``covering``
+    marks a source that re-merges (nearly) every stored key.
     Returns a summary with the mode used and the touched partitions.
     """
     spark = source.sparkSession
@@ -108,7 +124,15 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     same_layout = ([(f.name, f.dataType) for f in target.select(*data_cols, *partition_cols).schema.fields]
                    == [(f.name, f.dataType) for f in source.select(*data_cols, *partition_cols).schema.fields]
                    if set(target.columns) == set(source.columns) else False)
-    merge = (lambda t: upsert_if_newer(t, source, key, order)) if order else (lambda t: upsert(t, source, key))
+    if order:
+        def merge(t: DataFrame) -> DataFrame:
+            return upsert_if_newer(t, source, key, order)
+    elif covering:
+        def merge(t: DataFrame) -> DataFrame:
+            return upsert_covering(t, source, key)
+    else:
+        def merge(t: DataFrame) -> DataFrame:
+            return upsert(t, source, key)
     if not same_layout:
         synced = sync_columns(target, source.schema)
         merged = cut_lineage(merge(synced).select(*source.columns))
