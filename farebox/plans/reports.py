@@ -76,6 +76,16 @@ def speed_by_hour_band(fact: DataFrame) -> DataFrame:
             .orderBy("hour_band", "service_type"))
 
 
+def borough_hour_speed(fact: DataFrame) -> DataFrame:
+    """Plausible trips, mean minutes and mean speed by pickup borough and pickup hour."""
+    plausible = with_minutes(fact).filter(F.col("plausible") & F.col("pickup_borough").isNotNull())
+    return (plausible.groupBy(F.col("pickup_borough").alias("borough"), hour_of_day("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 rounded_mean_of_whole("minutes").alias("avg_minutes"),
+                 F.round(F.avg(F.col("trip_distance") / F.col("minutes")) * 60, 2).alias("avg_speed"))
+            .orderBy("borough", "hour"))
+
+
 def top_pickup_zones(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest (zone text, service) groups; ties broken by zone, then service."""
     return (fact.filter(F.col("pickup_zone").isNotNull())
@@ -384,3 +394,12 @@ SELECT s.service_type, s.silver_rows, coalesce(f.fact_rows, 0) AS fact_rows, f.m
             AND f.max_pickup BETWEEN TIMESTAMP '2009-01-01 00:00:00' AND TIMESTAMP '2025-12-31 00:00:00',
                 false) AS in_bounds
 FROM s LEFT JOIN f USING (service_type) ORDER BY 1""")
+
+BOROUGH_HOUR_SPEED_SQL = _with_fact(f"""
+m AS (SELECT *, {_MINUTES} AS minutes FROM fact),
+p AS (SELECT * FROM m WHERE trip_distance > 0 AND minutes BETWEEN 1 AND 120 AND pickup_borough IS NOT NULL)
+SELECT pickup_borough AS borough, CAST(hour(pickup_datetime) AS BIGINT) AS hour, count(*) AS trips,
+       CAST(sign(sum(minutes)) * ((2 * abs(sum(minutes)) * 100 + count(*)) // (2 * count(*))) / 100.0
+            AS DOUBLE) AS avg_minutes,
+       round(avg(trip_distance / minutes) * 60, 2) AS avg_speed
+FROM p GROUP BY 1, 2 ORDER BY 1, 2""")

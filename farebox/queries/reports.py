@@ -27,6 +27,11 @@ def speed_by_hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.speed_by_hour_band(_fact(spark, data_dir))
 
 
+def borough_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip minutes and speed by pickup borough and hour over plausible trips."""
+    return reports.borough_hour_speed(_fact(spark, data_dir))
+
+
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest (pickup zone name, service) groups."""
     return reports.top_pickup_zones(_fact(spark, data_dir))

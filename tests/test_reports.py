@@ -25,6 +25,7 @@ REPORTS = [
     ("daily_revenue", R.DAILY_REVENUE_SQL, False),
     ("trip_minutes", R.TRIP_MINUTES_SQL, False),
     ("plausible_trip_share", R.PLAUSIBLE_TRIP_SHARE_SQL, False),
+    ("borough_hour_speed", R.BOROUGH_HOUR_SPEED_SQL, True),
 ]
 
 
