@@ -50,16 +50,13 @@ def upsert_if_newer(target: DataFrame | None, source: DataFrame, key: str,
                     order: Sequence[str]) -> DataFrame:
     """Like ``upsert``, but a source row replaces a stored row only if it sorts first.
 
-    Both sides are ranked together by ``order`` (descending, nulls last) within
-    each key, so replaying or reordering batches cannot bring back an older
-    version.
+    Stored and incoming rows are ranked together by ``order`` (descending,
+    nulls last) within each key, in one shuffle, so replaying or reordering
+    batches cannot bring back an older version.
     """
     from farebox.operators.dedup import dedup_latest
-    if target is None:
-        return dedup_latest(source, key, order)
-    touched = target.join(source.select(key).distinct(), key, "left_semi")
-    untouched = target.join(source.select(key), key, "left_anti")
-    return untouched.unionByName(dedup_latest(touched.unionByName(source), key, order))
+    rows = source if target is None else target.unionByName(source)
+    return dedup_latest(rows, key, order)
 
 
 def sync_columns(target: DataFrame, source_schema) -> DataFrame:
