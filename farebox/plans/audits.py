@@ -7,7 +7,7 @@ arrived late, and which lookup entries are missing, repeated or ambiguous.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import (
@@ -15,7 +15,7 @@ from farebox.functions.expressions import (
     rounded_count_share, wallclock_seconds_between, year_month,
 )
 from farebox.operators.checks import null_counts, orphan_rows
-from farebox.plans.silver import VERSION_ORDER, valid_period, with_trip_hash
+from farebox.plans.silver import valid_period, with_trip_hash
 from farebox.plans.staging import NUMERIC_KEYS
 from farebox.session import bounded_broadcast
 
@@ -63,28 +63,32 @@ def negative_amount_trips(staged: DataFrame) -> DataFrame:
 def correction_impact(staged: DataFrame) -> DataFrame:
     """How later versions changed revenue: latest minus first total of each corrected key.
 
-    Both versions are ranked in one pass over the key's partition (one shuffle,
-    two sorts), then folded to one row per key.
+    Only the totals of the two chosen versions matter, and the tie-breakers
+    after the total only separate rows with equal totals. So the latest total
+    is the largest total among the rows of the latest ingest time, and the
+    first total the largest among the rows of the earliest one (nulls last;
+    rows without an ingest time count only when no row has one). Both come
+    from two hash aggregations that combine map-side, so a key with very many
+    versions is reduced before it is shuffled.
     """
     hashed = with_trip_hash(valid_period(staged))
-    latest_w = Window.partitionBy("trip_hash").orderBy(*[F.col(c).desc_nulls_last() for c in VERSION_ORDER])
-    first_w = Window.partitionBy("trip_hash").orderBy(
-        F.col("ingest_ts").asc_nulls_last(), *[F.col(c).desc_nulls_last() for c in VERSION_ORDER[1:]])
-    ranked = (hashed.select("trip_hash", *VERSION_ORDER)
-              .withColumn("_latest", F.row_number().over(latest_w))
-              .withColumn("_first", F.row_number().over(first_w))
-              .filter("_latest = 1 OR _first = 1"))
-    per_key = ranked.groupBy("trip_hash").agg(
-        F.first("service_type").alias("service_type"),
-        F.max(F.when(F.col("_latest") == 1, F.col("pickup_datetime"))).alias("pickup_datetime"),
-        F.max(F.when(F.col("_latest") == 1, money("total_amount"))).alias("latest_total"),
-        F.max(F.when(F.col("_first") == 1, money("total_amount"))).alias("first_total"),
-        F.max(F.when(F.col("_latest") == 1, F.col("total_amount").isNull())).alias("latest_null"),
-        F.max(F.when(F.col("_first") == 1, F.col("total_amount").isNull())).alias("first_null"),
-    )
-    same = ((F.col("latest_null") & F.col("first_null"))
-            | (~F.col("latest_null") & ~F.col("first_null") & (F.col("latest_total") == F.col("first_total"))))
-    corrected = per_key.filter(~same)
+    per_ingest = (hashed.groupBy("trip_hash", "ingest_ts")
+                  .agg(F.min("service_type").alias("service_type"),
+                       F.min("pickup_datetime").alias("pickup_datetime"),
+                       F.max(money("total_amount")).alias("top_total")))
+    per_key = per_ingest.groupBy("trip_hash").agg(
+        F.min("service_type").alias("service_type"),
+        F.min("pickup_datetime").alias("pickup_datetime"),
+        F.max("ingest_ts").alias("last_ingest"),
+        F.max_by("top_total", "ingest_ts").alias("latest_timed"),
+        F.min_by("top_total", "ingest_ts").alias("first_timed"),
+        F.max(F.when(F.col("ingest_ts").isNull(), F.col("top_total"))).alias("untimed"))
+    untimed_only = F.col("last_ingest").isNull()
+    latest = F.when(untimed_only, F.col("untimed")).otherwise(F.col("latest_timed"))
+    first = F.when(untimed_only, F.col("untimed")).otherwise(F.col("first_timed"))
+    corrected = per_key.select("service_type", "pickup_datetime", latest.alias("latest_total"),
+                               first.alias("first_total")) \
+        .filter(~F.col("latest_total").eqNullSafe(F.col("first_total")))
     change = F.coalesce(F.col("latest_total"), F.lit(0)) - F.coalesce(F.col("first_total"), F.lit(0))
     return (corrected.groupBy("service_type", year_month("pickup_datetime").alias("year_month"))
             .agg(F.count(F.lit(1)).alias("corrected_trips"),
