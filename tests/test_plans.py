@@ -12,6 +12,12 @@ from farebox.session import fresh_root
 from farebox.sources.store import Store
 
 
+@pytest.fixture(autouse=True)
+def no_cached_plans(spark):
+    # other tests cache the same plans; a cached plan would replace the shuffle being checked
+    spark.catalog.clearCache()
+
+
 def plan_text(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
