@@ -98,7 +98,8 @@ def _partition_filter(df: DataFrame, partition_cols: Sequence[str], touched: lis
 
 
 def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Sequence[str],
-                     order: Sequence[str] | None = None, covering: bool = False) -> dict:
+                     order: Sequence[str] | None = None, covering: bool = False,
+                     materialize_source: bool = True) -> dict:
     """Merge ``source`` into the Parquet table at ``path`` by ``key``; create it if absent.
 
     Same layout: only the partitions the source touches are read and replaced.
@@ -106,12 +107,15 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     brought to the source layout and the whole table is rewritten from a
     checkpointed copy. ``order`` switches to newest-version-wins; ``covering``
     marks a source that re-merges (nearly) every stored key.
+    ``materialize_source`` checkpoints the source once before it is used twice;
+    turn it off when the source is a cheap scan (no shuffle) that is better
+    recomputed than written out again.
     Returns a summary with the mode used and the touched partitions.
     """
     spark = source.sparkSession
     data_cols = [c for c in source.columns if c not in partition_cols]
     target = read_if_exists(spark, path)
-    if target is not None:
+    if target is not None and materialize_source:
         # The batch is used twice (touched partitions, then the merge itself):
         # materialise it once so its plan runs once and stays fixed.
         source = cut_lineage(source)
