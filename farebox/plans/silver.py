@@ -44,13 +44,19 @@ def latest_versions(hashed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     return dedup_latest(hashed, "trip_hash", VERSION_ORDER + list(extra))
 
 
-def enrich_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def zone_names(lookup: DataFrame) -> DataFrame:
+    """One lookup row per id (location_id, borough, zone_name), broadcast after a size check."""
+    return bounded_broadcast(unique_lookup(lookup))
+
+
+def enrich_zones(trips: DataFrame, lookup: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Add pickup and dropoff zone and borough names; unknown or null ids get nulls.
 
     The lookup is reduced to one row per id and broadcast after a size check,
     so the trips never shuffle for it and a repeated id cannot duplicate trips.
+    ``names`` is a prepared ``zone_names(lookup)``, for callers enriching many batches.
     """
-    z = bounded_broadcast(unique_lookup(lookup))
+    z = names if names is not None else zone_names(lookup)
     pu = z.select(F.col("location_id").alias("_pu_id"), F.col("zone_name").alias("pickup_zone"),
                   F.col("borough").alias("pickup_borough"))
     do = z.select(F.col("location_id").alias("_do_id"), F.col("zone_name").alias("dropoff_zone"),
@@ -60,7 +66,8 @@ def enrich_zones(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.drop("_pu_id", "_do_id")
 
 
-def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] = (),
+                 names: DataFrame | None = None) -> DataFrame:
     """Period filter, trip key, latest version per key, zone names; silver layout.
 
     Deduplication runs before enrichment so the one shuffle carries the
@@ -68,7 +75,7 @@ def silver_batch(staged: DataFrame, lookup: DataFrame, extra: tuple[str, ...] =
     the same as enriching first.
     """
     latest = latest_versions(with_trip_hash(valid_period(staged)), extra)
-    return enrich_zones(latest, lookup).select(*SILVER_COLUMNS, *extra)
+    return enrich_zones(latest, lookup, names).select(*SILVER_COLUMNS, *extra)
 
 
 def build_silver(staged: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -105,7 +105,18 @@ def variant_getter(column: str = "v") -> Getter:
     return get
 
 
-def stage_raw(raw: DataFrame, service: str, files: DataFrame, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+def file_lineage(files: DataFrame) -> DataFrame:
+    """The listing columns staging needs, keyed by file path, broadcast after a size check."""
+    return bounded_broadcast(files.select(
+        F.col("file_path").alias("_file"),
+        F.col("year").cast("long").alias("src_year"),
+        F.col("month").cast("long").alias("src_month"),
+        F.col("modified_at").cast("timestamp_ntz").alias("ingest_ts"),
+    ))
+
+
+def stage_raw(raw: DataFrame, service: str, files: DataFrame, extra: tuple[tuple[str, str], ...] = (),
+              lineage: DataFrame | None = None) -> DataFrame:
     """Stage raw rows of one feed, lineage taken from the landing listing.
 
     ``files`` is the listing (``file_path``, ``year``, ``month``,
@@ -113,14 +124,10 @@ def stage_raw(raw: DataFrame, service: str, files: DataFrame, extra: tuple[tuple
     ``modified_at`` stands in for the load time. Rows are matched by
     ``src_file``; the listing is broadcast only after its size is checked.
     ``extra`` carries further raw columns as ``(raw key, output name)`` after
-    the staged layout, null where the feed lacks them.
+    the staged layout, null where the feed lacks them. ``lineage`` is a
+    prepared ``file_lineage(files)``, for callers staging many batches.
     """
-    listing = bounded_broadcast(files.select(
-        F.col("file_path").alias("_file"),
-        F.col("year").cast("long").alias("src_year"),
-        F.col("month").cast("long").alias("src_month"),
-        F.col("modified_at").cast("timestamp_ntz").alias("ingest_ts"),
-    ))
+    listing = lineage if lineage is not None else file_lineage(files)
     get = raw_getter(raw)
     extras = [get(key, raw.schema[key].dataType.simpleString() if key in raw.columns else "string").alias(name)
               for key, name in extra]
