@@ -49,3 +49,15 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     twice = spark.read.parquet(path)
     assert twice.count() == n
     assert twice.exceptAll(once).count() == 0
+
+
+def test_watermark_stream_never_exceeds_exact_counts(spark, small_dir):
+    from pyspark.sql import functions as F
+    staged = valid_period(TripPipeline(spark, small_dir).staged())
+    exact = {(r[0], r[1], r[2]): r[3] for r in staged.groupBy(
+        "service_type", "pu_location_id", F.window("pickup_datetime", "1 hour").start).count().collect()}
+    got = streams.stream_late_trip_watermark(spark, small_dir).collect()
+    assert got
+    for r in got:
+        key = (r["service_type"], r["location_id"], r["hour_start"])
+        assert key in exact and r["trips"] <= exact[key]
