@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import mixing, packing, sequence_files, token_counts, winnowing
+from farebox.llm import language_model, mixing, near_duplicates, neighbours, packing, quality, sequence_files, token_counts, winnowing
+from farebox.llm.shared import stored
 
 SEQUENCE_TOKENS = 2048
 
@@ -68,3 +69,29 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return prints.select("doc_id", "n_chars", "edited_sha256", winnowing.digest(F.col("fingerprint")).alias("fingerprint"),
                          winnowing.digest(F.col("changed")).alias("edited_fingerprint"),
                          winnowing.likeness(own, changed).alias("near_edited"), winnowing.likeness(own, following).alias("near_next"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    vectors = stored(neighbours.usable_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet")), "vectors")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability to be junk or toxic, and whether it stays."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "source", "lang")
+    scored = quality.classify(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return scored.select("doc_id", "rejection", (F.col("rejection") <= 0.5).alias("keep"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six sevenths of them; the others are held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).withColumn("held_out", held_out)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and how many different texts are similar to its own."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir)).select("doc_id", "class_id", "n_links", "n_copies")
