@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import language_model, mixing, near_duplicates, neighbours, packing, quality, sequence_files, token_counts, winnowing
+from farebox.llm import language_model, mixing, near_duplicates, neighbours, packing, quality, repeats, sequence_files, token_counts, winnowing
 from farebox.llm.shared import stored
 
 SEQUENCE_TOKENS = 2048
@@ -95,3 +95,9 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and how many different texts are similar to its own."""
     return near_duplicates.near_duplicates(documents(spark, data_dir)).select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 100 bytes from earlier ones, and a digest of what is left."""
+    found = repeats.remove_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
