@@ -22,6 +22,8 @@ from farebox.llm.words import slices, token_hashes
 # Of pairs at a similarity of 0.8, all but three in a million agree in one of the bands.
 BANDS, BAND_VALUES = 42, 6
 COMPARED, STEP = 128, 16
+BLOCK_TEXTS = 512
+HELD_MEMBERS = 20_000
 TOLERANCE = 1e-6
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,6 +88,7 @@ def _write_sets(rows: DataFrame, root: str, words: int) -> DataFrame:
             for i in range(BAND_VALUES):
                 key = (key ^ banded[:, :, i]) * np.uint64(0xD6E8FEB86659FD93)
                 key ^= key >> np.uint64(32)
+            save_array(f"{root}/{file}-bands.npy", key.astype(np.uint32))
             bands = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, pa.array(key.view(np.int64).ravel()))
             set_key = np.array([np.bitwise_xor.reduce(s * MULTIPLIER ^ s >> np.uint64(31)) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_key"), pa.array((file << 24) + np.arange(len(sets))),
@@ -95,36 +98,110 @@ def _write_sets(rows: DataFrame, root: str, words: int) -> DataFrame:
     return rows.mapInArrow(write, "doc_id long, text_key long, place long, grams long, set_key long, bands array<long>")
 
 
-def _similar(pairs: DataFrame, root: str, threshold: float) -> DataFrame:
-    """Of the candidates ``a, b``, those whose similarity reaches ``threshold``."""
+class _Texts:
+    """The mapped values of a batch of texts, given by their places."""
+
+    def __init__(self, root: str, places: np.ndarray):
+        self.places, self._root = places, root
+        file, row = places >> 24, places & 0xFFFFFF
+        self.minhash = np.zeros((len(places), COMPARED), np.uint16)
+        self.bands = np.zeros((len(places), BANDS), np.uint32)
+        self.grams = np.zeros(len(places), np.int64)
+        for f in np.unique(file):
+            own = np.flatnonzero(file == f)
+            starts = self._load("starts", f)
+            self.minhash[own], self.bands[own] = self._load("minhash", f)[row[own]], self._load("bands", f)[row[own]]
+            self.grams[own] = starts[row[own] + 1] - starts[row[own]]
+
+    def _load(self, kind: str, file: int) -> np.ndarray:
+        return mapped(f"{self._root}/{file}-{kind}.npy")
+
+    def ngrams(self, i: int) -> np.ndarray:
+        file, row = self.places[i] >> 24, self.places[i] & 0xFFFFFF
+        starts = self._load("starts", file)
+        return self._load("grams", file)[starts[row]:starts[row + 1]]
+
+    def similar(self, a: np.ndarray, b: np.ndarray, band: np.ndarray, threshold: float, needed: list[int]) -> np.ndarray:
+        """Which of the pairs ``a, b``, met in ``band``, are similar. A pair that meets in several bands counts in the first."""
+        at = np.flatnonzero(np.minimum(self.grams[a], self.grams[b]) >= threshold * np.maximum(self.grams[a], self.grams[b]) - 1e-9)
+        at = at[np.argmax(self.bands[a[at]] == self.bands[b[at]], axis=1) == band[at]]
+        matches = np.zeros(len(at), np.int64)
+        for i, least in enumerate(needed):
+            values = slice(i * STEP, (i + 1) * STEP)
+            matches += np.count_nonzero(self.minhash[a[at], values] == self.minhash[b[at], values], axis=1)
+            at, matches = at[matches >= least], matches[matches >= least]
+        shared = np.array([np.intersect1d(self.ngrams(a[i]), self.ngrams(b[i]), assume_unique=True).size for i in at], np.int64)
+        return at[shared >= threshold * (self.grams[a[at]] + self.grams[b[at]] - shared) - 1e-9]
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the links as connect everything that all of them connect."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = above.get(up, up)
+            x = up
+        return x
+
+    chosen = []
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        s, t = top(x), top(y)
+        if s != t:
+            above[max(s, t)] = min(s, t)
+            chosen.append((x, y))
+    return chosen
+
+
+def _linked(members: DataFrame, root: str, threshold: float) -> DataFrame:
+    """``node, links, other``: parts of each text's number of links, and links enough to connect all groups.
+
+    ``members`` has the texts of each bucket, ``place, number, left, right``, where ``left`` and ``right`` are the blocks to compare. Links are
+    counted where they are found, so a group of n similar texts makes some n rows rather than all its pairs.
+    """
     needed = fewest_matches(threshold)
-
-    def load(kind: str, place: int) -> np.ndarray:
-        return mapped(f"{root}/{place >> 24}-{kind}.npy")
-
-    def grams(place: int) -> np.ndarray:
-        starts, row = load("starts", place), place & 0xFFFFFF
-        return load("grams", place)[starts[row]:starts[row + 1]]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
-                same = load("minhash", a)[a & 0xFFFFFF] == load("minhash", b)[b & 0xFFFFFF]
-                matches, likely = 0, True
-                for i, least in enumerate(needed):
-                    matches += np.count_nonzero(same[i * STEP:(i + 1) * STEP])
-                    if matches < least:
-                        likely = False
-                        break
-                if likely:
-                    x, y = grams(a), grams(b)
-                    shared = np.intersect1d(x, y, assume_unique=True).size
-                    likely = shared >= threshold * (len(x) + len(y) - shared) - 1e-9
-                keep.append(likely)
-            yield batch.filter(pa.array(keep, pa.bool_()))
-
-    return pairs.select("a", "b").mapInArrow(verify, "a long, b long")
+    keys = ["band", "left", "right"]
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        band, left, right, block, number, place = (rows.column(c).to_numpy() for c in (*keys, "block", "number", "place"))
+        places, at = np.unique(place, return_inverse=True)
+        texts, found, step = _Texts(root, places), [], 1
+        rest = np.arange(len(rows) - 1)
+        while len(rest):
+            rest = rest[rest + step < len(rows)]
+            other = rest + step
+            together = (band[rest] == band[other]) & (left[rest] == left[other]) & (right[rest] == right[other])
+            rest, other = rest[together], other[together]
+            new = (left[rest] == right[rest]) | (block[rest] != block[other])
+            a, b = at[rest[new]], at[other[new]]
+            for i in range(0, len(a), 100_000):
+                part = slice(i, i + 100_000)
+                own = texts.similar(a[part], b[part], number[rest[new]][part], threshold, needed)
+                found.append(np.stack([a[part][own], b[part][own]]))
+            step += 1
+        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        links = np.bincount(np.r_[a, b], minlength=len(places))
+        nodes = np.flatnonzero(links)
+        ties = spanning_links(places[a], places[b])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[places[nodes], np.array([x for x, _ in ties], np.int64)]), pa.array(np.r_[links[nodes], np.zeros(len(ties), np.int64)]),
+             pa.array([None] * len(nodes) + [y for _, y in ties], pa.int64())], ["node", "links", "other"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for b in batches:
+            held = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
+            ends = np.zeros(len(held) - 1, bool)
+            for c in keys:
+                ends |= np.diff(held.column(c).to_numpy()) != 0
+            if ends.any() and len(held) >= HELD_MEMBERS:
+                upto = int(np.flatnonzero(ends)[-1]) + 1  # the last bucket may go on
+                yield compare(held.slice(0, upto))
+                held = held.slice(upto)
+        if held is not None and len(held):
+            yield compare(held)
+
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "node long, links long, other long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -167,15 +244,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     key = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     classes = stored(rows.groupBy("set_key", "grams").agg(F.min("place").alias("place"), F.min(key).alias("least"), F.count("*").alias("n_copies"),
                                                           F.min_by("bands", "place").alias("bands")), "classes")
-    buckets = classes.where("grams > 0").select("place", "grams", F.explode("bands").alias("band"))
-    other = buckets.select(F.col("place").alias("b"), F.col("grams").alias("other_grams"), F.col("band").alias("other_band"))
-    # The smaller of two similar sets has at least the threshold's part of the larger one's n-grams.
-    fits = F.least("grams", "other_grams") >= F.greatest("grams", "other_grams") * threshold - 1e-9
-    pairs = buckets.join(other, (F.col("band") == F.col("other_band")) & (F.col("place") < F.col("b")) & fits)
-    links = stored(_similar(pairs.select(F.col("place").alias("a"), "b").distinct(), root, threshold), "similar")
-
-    ends = links.select(F.col("a").alias("_node")).union(links.select("b"))
-    degree = ends.groupBy("_node").agg(F.count("*").alias("n_links"))
+    buckets = classes.where("grams > 0").select("place", F.posexplode("bands").alias("number", "band"))
+    shared = buckets.groupBy(F.col("band").alias("_band")).agg(F.count("*").alias("size")).where("size > 1")
+    # A large bucket is cut into blocks, and each pair of blocks is compared on its own.
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    block = F.pmod(F.xxhash64("place"), blocks).cast("int")
+    members = (buckets.join(shared, F.col("band") == F.col("_band")).withColumn("block", block)
+               .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+               .select("place", "number", "band", "block", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")))
+    found = stored(_linked(members, root, threshold), "similar")
+    links = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    degree = found.groupBy(F.col("node").alias("_node")).agg(F.sum("links").alias("n_links"))
     grouped = (classes.drop("bands").join(connected(links), F.col("place") == F.col("node"), "left").drop("node")
                .join(degree, F.col("place") == F.col("_node"), "left").drop("_node")
                .withColumn("root", F.coalesce("root", "place")).withColumn("n_links", F.coalesce("n_links", F.lit(0))))
