@@ -95,7 +95,7 @@ def _write_texts(docs: DataFrame, root: str) -> DataFrame:
             save_array(f"{root}/{file}-ids.npy", pc.fill_null(b.column("doc_id"), -2**63).to_numpy())
             save_array(f"{root}/{file}-keys.npy", b.column("text_key").to_numpy())
             hashes, places = anchors(data, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[hashes, file * 0x9E3779B97F4A7]),
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[hashes, file * 0x9E3779B97F4A7C15 & 2**63 - 1]),
                                               pa.array(np.r_[places + (file << POSITION_BITS), -1 - file])], ["hash", "place"])
             file += 1
 
