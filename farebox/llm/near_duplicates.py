@@ -7,6 +7,7 @@ reaches the threshold falls below a tolerance it is dropped, and the n-grams of
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator
 from math import comb
 
@@ -200,6 +201,7 @@ def _linked(members: DataFrame, root: str, threshold: float) -> DataFrame:
                 held = held.slice(upto)
         if held is not None and len(held):
             yield compare(held)
+        mapped.cache_clear()  # a deleted file takes up space until nobody maps it
 
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "node long, links long, other long")
 
@@ -253,6 +255,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
                .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("place", "number", "band", "block", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")))
     found = stored(_linked(members, root, threshold), "similar")
+    shutil.rmtree(root)  # made above; what follows reads tables only
     links = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b"))
     degree = found.groupBy(F.col("node").alias("_node")).agg(F.sum("links").alias("n_links"))
     grouped = (classes.drop("bands").join(connected(links), F.col("place") == F.col("node"), "left").drop("node")
@@ -267,8 +270,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("first").select(
-        F.col("doc_id").alias("_first_id"), F.col("text_key").alias("_first_key")).distinct()
-    same = F.col(id_col).eqNullSafe(F.col("_first_id")) & (F.col("_first_text") == F.col("_first_key"))
-    kept = docs.withColumn("_first_text", text_key(text_col)).join(found, same, "left_semi")
-    return kept.dropDuplicates([id_col, "_first_text"]).drop("_first_text")
+    found = (near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("first")
+             .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_first_id"), F.col("text_key").alias("_first_key")))
+    # One shuffle by these two columns serves the join and the choice among equal rows.
+    keyed = docs.withColumns({"_first_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "_first_key": text_key(text_col)})
+    keys = ["_first_id", "_first_key"]
+    return keyed.join(found, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

@@ -148,6 +148,7 @@ def _repeats(anchors: DataFrame, root: str) -> DataFrame:
                 yield from compare(upto)
                 hashes, places = hashes[upto:], places[upto:]
         yield from compare(len(hashes))
+        mapped.cache_clear()
 
     return anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(search, "file long, starts binary")
 
