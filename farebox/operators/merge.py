@@ -120,7 +120,8 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
         # materialise it once so its plan runs once and stays fixed.
         source = cut_lineage(source)
     if target is None:
-        balanced(source, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        balanced(source, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*partition_cols).parquet(path)
         return {"mode": "create"}
     same_layout = ([(f.name, f.dataType) for f in target.select(*data_cols, *partition_cols).schema.fields]
                    == [(f.name, f.dataType) for f in source.select(*data_cols, *partition_cols).schema.fields]
@@ -137,7 +138,8 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     if not same_layout:
         synced = sync_columns(target, source.schema)
         merged = cut_lineage(merge(synced).select(*source.columns))
-        balanced(merged, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        balanced(merged, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*partition_cols).parquet(path)
         return {"mode": "rewrite"}
     touched = [tuple(r) for r in source.select(*partition_cols).distinct().collect()]
     stored = _partition_filter(target.select(*source.columns), partition_cols, touched)

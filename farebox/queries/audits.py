@@ -9,7 +9,7 @@ from farebox.plans import audits
 from farebox.plans.gold import build_dim_zone
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.quality import check_load_nonempty as load_checks
-from farebox.plans.quality import data_tests
+from farebox.plans.quality import data_tests, enforce
 from farebox.sources.lookup import clean_lookup
 from farebox.sources.tables import read_table
 
@@ -85,9 +85,9 @@ def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six data tests on silver, fact and dimension built from the folder."""
+    """The six data tests on silver, fact and dimension built from the folder; raises if one fails."""
     p = TripPipeline(spark, data_dir)
-    return data_tests(p.silver(), p.fact(), p.dim_zone)
+    return enforce(data_tests(p.silver(), p.fact(), p.dim_zone))
 
 
 def check_load_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,6 @@ def recommended_conf(input_bytes: int, cores: int, target_partition_bytes: int =
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
 
 

@@ -5,10 +5,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.plans.jobs import build_gold, read_fact, read_silver, run_periods, write_silver_full
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.silver import SILVER_COLUMNS
 from farebox.queries import pipeline as QP
 from farebox.sources.lookup import reload_lookup
+from farebox.sources.store import Store
 from tests.compare import _rows, _sort_key
 
 
@@ -115,3 +117,26 @@ def test_layers_as_sql_views(spark, small_dir):
     p.register_views()
     n = spark.sql("SELECT count(*) AS n FROM fct_trips").first()["n"]
     assert n == spark.sql("SELECT count(*) AS n FROM silver_trips").first()["n"] > 0
+
+
+def test_months_loaded_in_any_order_and_a_smaller_refresh(spark, small_dir):
+    """A later month first, then an earlier one, equals loading both at once; a full refresh then leaves no old rows."""
+    def tables(name):
+        return spark.read.parquet(f"{small_dir}/{name}.parquet")
+
+    march, january = ("yellow", 2019, 3), ("yellow", 2019, 1)
+    apart, together = (Store(tempfile.mkdtemp(prefix="farebox-order-")) for _ in range(2))
+    run_periods(spark, tables, apart, [march])
+    run_periods(spark, tables, apart, [january])
+    run_periods(spark, tables, together, [march, january])
+    same_rows(read_silver(spark, apart), read_silver(spark, together))
+    assert read_silver(spark, apart).filter("src_month = 1").count() > 0
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        kept = spark.createDataFrame(read_silver(spark, together).limit(20).collect(), read_silver(spark, together).schema)
+        write_silver_full(kept, apart.silver)
+        build_gold(spark, apart, full_refresh=True)
+        assert read_silver(spark, apart).count() == read_fact(spark, apart).count() == 20
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
