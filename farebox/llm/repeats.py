@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.near_duplicates import text_key
@@ -25,7 +25,9 @@ LENGTH = 100
 GRAM = 32
 BEFORE = LENGTH - GRAM
 POSITION_BITS = 28
-COMPARED_TEXTS = 50_000
+COMPARED_TEXTS = 20_000
+BLOCK_TEXTS = 10_000
+COUNTED = 16  # one anchor in so many is counted to find frequent ones
 
 
 def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +104,20 @@ def _write_texts(docs: DataFrame, root: str) -> DataFrame:
     return docs.mapInArrow(write, "hash long, place long")
 
 
-def _compare(root: str, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each file, the starts of repeated strings around the anchors at ``places``."""
+def window_keys(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of each string of LENGTH symbols in each row of ``texts``."""
+    factors = np.random.default_rng(11).integers(1, 2**63, (2, LENGTH), dtype=np.uint64)
+    columns = texts.shape[1] - LENGTH + 1
+    keys = np.zeros((2, len(texts), columns), np.uint64)
+    for i in range(LENGTH):
+        symbols = texts[:, i:i + columns].astype(np.uint64)
+        keys[0] += symbols * factors[0, i]
+        keys[1] += symbols * factors[1, i]
+    return keys[0].view(np.int64), keys[1].view(np.int64)
+
+
+def _compare(root: str, places: np.ndarray, split: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated strings around the anchors at ``places``; and, for anchors whose group is ``split``, the strings seen first."""
     file, at = places >> POSITION_BITS, places & (1 << POSITION_BITS) - 1
     texts = np.full((len(places), BEFORE + LENGTH), 256, np.uint16)
     ids, begin, end = (np.zeros(len(places), np.int64) for _ in range(3))
@@ -116,41 +130,69 @@ def _compare(root: str, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         within = (columns >= begin[own, None]) & (columns < end[own, None])
         texts[own] = np.where(within, data[np.clip(columns, 0, len(data) - 1)], 256)
     order = np.lexsort((places, ids))
-    row, column = np.nonzero(repeated_windows(texts[order]))
-    row = order[row]
-    start = at[row] - BEFORE + column
-    whole = (start >= begin[row]) & (start + LENGTH <= end[row])
-    row, start = row[whole], start[whole]
-    for f in np.unique(file[row]):
-        yield int(f), np.unique(start[file[row] == f])
+    repeated = np.zeros((len(places), BEFORE + 1), bool)
+    repeated[order] = repeated_windows(texts[order])
+    start = at[:, None] - BEFORE + np.arange(BEFORE + 1)
+    whole = (start >= begin[:, None]) & (start + LENGTH <= end[:, None])
+    change = np.diff(np.pad((repeated & whole).astype(np.int8), ((0, 0), (1, 1))), axis=1)
+    (row, first), (_, last) = np.nonzero(change == 1), np.nonzero(change == -1)
+    yield _found(file[row], start[row, first], last - first)
+    if not split.any():
+        return
+    own = np.flatnonzero(split)
+    row, column = np.nonzero(~repeated[own] & whole[own])
+    keys = [k[row, column] for k in window_keys(texts[own])]
+    row = own[row]
+    yield _found(file[row], start[row, column], np.ones(len(row), np.int64), ids[row], *keys)
+
+
+def _found(file: np.ndarray, start: np.ndarray, n: np.ndarray, *window: np.ndarray) -> pa.RecordBatch:
+    window = [pa.array(w, pa.int64()) for w in window] or [pa.nulls(len(file), pa.int64())] * 3
+    return pa.RecordBatch.from_arrays([pa.array(file, pa.int64()), pa.array(start, pa.int32()), pa.array(n, pa.int32()), *window],
+                                      ["file", "start", "n", "doc_id", "key", "key2"])
 
 
 def _repeats(anchors: DataFrame, root: str) -> DataFrame:
-    """``file, starts``: the starts of repeated strings, as packed integers; files without any have an empty row."""
+    """``file, start, n``: runs of n starts of repeated strings; each file also has a row with n = 0.
+
+    Anchors with a frequent hash are dealt to blocks of about BLOCK_TEXTS. A block reports the strings that it sees first, and
+    of equal ones all but the earliest are repeated as well. A sample of the anchors tells which hashes are frequent; the result is the same however they are dealt.
+    """
+    counted = anchors.where(F.pmod(F.xxhash64("place"), F.lit(COUNTED)) == 0).groupBy(F.col("hash").alias("_hash")).agg(F.count("*").alias("_n"))
+    frequent = stored(counted.where(F.col("_n") * COUNTED > BLOCK_TEXTS), "frequent-anchors")
+    blocks = F.ceil(F.col("_n") * COUNTED / BLOCK_TEXTS)
+    dealt = (anchors.join(frequent, F.col("hash") == F.col("_hash"), "left")
+             .select("hash", "place", F.coalesce(F.pmod(F.xxhash64("place", F.lit(1)), blocks), F.lit(-1)).cast("int").alias("block")))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = places = np.zeros(0, np.int64)
+        hashes = places = blocks = np.zeros(0, np.int64)
 
         def compare(upto: int) -> Iterator[pa.RecordBatch]:
-            own, text = hashes[:upto], places[:upto]
+            own, text, split = hashes[:upto], places[:upto], blocks[:upto] >= 0
+            files = -1 - text[text < 0]
+            yield _found(files, np.zeros(len(files), np.int64), np.zeros(len(files), np.int64))
             changes = np.r_[True, own[1:] != own[:-1], True] if upto else np.ones(1, bool)
-            found = [(int(-1 - p), np.zeros(0, np.int64)) for p in text[text < 0]]
-            repeated = text[~(changes[:-1] & changes[1:]) & (text >= 0)] if upto else text
-            if len(repeated):
-                found.extend(_compare(root, repeated))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.int64()), pa.array([s.tobytes() for _, s in found], pa.binary())],
-                                                 ["file", "starts"])
+            needed = (split | ~(changes[:-1] & changes[1:])) & (text >= 0)
+            if needed.any():
+                yield from _compare(root, text[needed], split[needed])
 
         for b in batches:
-            hashes, places = np.r_[hashes, b.column("hash").to_numpy()], np.r_[places, b.column("place").to_numpy()]
+            hashes, places, blocks = (np.r_[held, b.column(c).to_numpy()] for held, c in ((hashes, "hash"), (places, "place"), (blocks, "block")))
             if len(hashes) >= COMPARED_TEXTS:
-                upto = int(np.searchsorted(hashes, hashes[-1]))  # the last hash may go on
+                ends = np.flatnonzero((hashes[1:] != hashes[:-1]) | (blocks[1:] != blocks[:-1]))
+                upto = int(ends[-1]) + 1 if len(ends) else 0  # the last group may go on
                 yield from compare(upto)
-                hashes, places = hashes[upto:], places[upto:]
-        yield from compare(len(hashes))
+                hashes, places, blocks = hashes[upto:], places[upto:], blocks[upto:]
+        if len(hashes):
+            yield from compare(len(hashes))
         mapped.cache_clear()
 
-    return anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(search, "file long, starts binary")
+    found = stored(dealt.repartition("hash", "block").sortWithinPartitions("hash", "block")
+                   .mapInArrow(search, "file long, start int, n int, doc_id long, key long, key2 long"), "repeats")
+    # Neighbouring anchors report the same string twice; its places tie.
+    earliest = Window.partitionBy("key", "key2").orderBy("doc_id", "file", "start")
+    later = found.where("key is not null").withColumn("_rank", F.rank().over(earliest)).where("_rank > 1")
+    return found.where("key is null").select("file", "start", "n").union(later.select("file", "start", "n"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,16 +204,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     root = mounted_root(docs.sparkSession, "texts")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = stored(_repeats(_write_texts(rows, root), root), "repeats")
+    found = _repeats(stored(_write_texts(rows, root), "anchors"), root)
 
     def cut(table: pa.Table) -> pa.Table:
         file = table.column("file")[0].as_py()
         data, starts, ids, keys = (mapped(f"{root}/{file}-{kind}.npy") for kind in ("text", "starts", "ids", "keys"))
         change = np.zeros(len(data) + 1, np.int32)
-        for s in table.column("starts"):
-            at = np.frombuffer(s.as_buffer(), np.int64)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + LENGTH, -1)
+        first, n = (table.column(c).to_numpy() for c in ("start", "n"))
+        np.add.at(change, first[n > 0], 1)
+        np.add.at(change, (first + n + LENGTH - 1)[n > 0], -1)
         gone = np.cumsum(change[:-1]) > 0
         out = []
         for i, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):

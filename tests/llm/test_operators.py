@@ -86,7 +86,7 @@ def test_packing_plan_meets_the_bound_on_many_lengths():
     assert bound <= len(filled) <= 1.01 * bound
 
 
-def test_repeats_equal_brute_force(docs, empty):
+def test_repeats_equal_brute_force(docs, empty, monkeypatch):
     seen, want = set(), []
     for doc_id, text in sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0)):
         data, gone = (text or "").encode(), bytearray(len((text or "").encode()))
@@ -98,6 +98,10 @@ def test_repeats_equal_brute_force(docs, empty):
         want.append((str(doc_id), len(data), sum(gone), hashlib.sha256(kept).hexdigest()))
     found = repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", F.sha2("kept", 256)).collect()
     assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(want)
+    for name, value in {"BLOCK_TEXTS": 1, "COUNTED": 1}.items():  # now every repeated anchor counts as frequent
+        monkeypatch.setattr(repeats, name, value)
+    split = repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", F.sha2("kept", 256)).collect()
+    assert sorted(map(str, split)) == sorted(map(str, found))
     assert repeats.without_repeats(docs).columns == docs.columns
     assert repeats.remove_repeats(empty).count() == 0
 
