@@ -135,8 +135,8 @@ class _Texts:
         return at[shared >= threshold * (self.grams[a[at]] + self.grams[b[at]] - shared) - 1e-9]
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """As few of the links as connect everything that all of them connect."""
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each node to the smallest one that the links ``a, b`` connect it with."""
     above: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -145,13 +145,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
             x = up
         return x
 
-    chosen = []
     for x, y in zip(a.tolist(), b.tolist(), strict=True):
         s, t = top(x), top(y)
         if s != t:
             above[max(s, t)] = min(s, t)
-            chosen.append((x, y))
-    return chosen
+    return np.array(list(above), np.int64), np.array([top(x) for x in list(above)], np.int64)
 
 
 def _linked(members: DataFrame, root: str, threshold: float) -> DataFrame:
@@ -183,10 +181,10 @@ def _linked(members: DataFrame, root: str, threshold: float) -> DataFrame:
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         links = np.bincount(np.r_[a, b], minlength=len(places))
         nodes = np.flatnonzero(links)
-        ties = spanning_links(places[a], places[b])
+        tied, centre = stars(places[a], places[b])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[places[nodes], np.array([x for x, _ in ties], np.int64)]), pa.array(np.r_[links[nodes], np.zeros(len(ties), np.int64)]),
-             pa.array([None] * len(nodes) + [y for _, y in ties], pa.int64())], ["node", "links", "other"])
+            [pa.array(np.r_[places[nodes], tied]), pa.array(np.r_[links[nodes], np.zeros(len(tied), np.int64)]),
+             pa.chunked_array([pa.nulls(len(nodes), pa.int64()), pa.array(centre)]).combine_chunks()], ["node", "links", "other"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
