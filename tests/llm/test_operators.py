@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -147,6 +148,18 @@ def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
     assert {r.score for r in language_model.score(docs, None).collect()} == {0.0}
 
 
+def test_language_model_weighs_a_word_by_the_two_before_it(spark):
+    # Made-up texts: both "cold night" and "cold morning" occur as often, but after different words.
+    texts = ["one cold night fell", "that cold morning fell", "one cold night came", "that cold morning came"]
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    asked = spark.createDataFrame([(0, "one cold night fell"), (1, "one cold morning fell")], "doc_id long, text string")
+    fluent, stitched = (r.score for r in language_model.score(asked, model).orderBy("doc_id").collect())
+    assert fluent > stitched + 0.1
+    hashes = {w: words.token_hashes(pa.array([w]))[0][0] for w in [*" ".join(texts).split(), "unknown"]} | {"": words.END}
+    after = [10 ** language_model.score_tokens(model, np.array([hashes["one"], hashes["cold"], h, words.END]))[2][2] for h in hashes.values()]
+    assert sum(after) == pytest.approx(1)
+
+
 def test_neighbours_reach_the_recall(spark):
     points = np.random.default_rng(3).normal(size=(600, 8)).round(3)
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]
