@@ -1,5 +1,8 @@
 """Streams end equal to the same work done at once."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from farebox.plans import reports as R
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.silver import valid_period
@@ -25,6 +28,42 @@ def test_bronze_stream_counts_every_file_once(spark, small_dir):
     assert {k: v for k, v in got.items() if v} == want
 
 
+def test_files_listed_after_the_start_reach_a_running_stream(spark, small_dir):
+    from farebox.session import fresh_root
+    from farebox.streaming import jobs as S
+    p, root = TripPipeline(spark, small_dir), fresh_root(spark, "late-listing")
+    first, second = (r["src_file"] for r in p.green_raw.select("src_file").distinct().orderBy("src_file").limit(2).collect())
+
+    def arrive(file, listed=True):
+        if listed:
+            p.files.filter(p.files["file_path"] == file).write.mode("append").parquet(f"{root}/listing")
+        p.green_raw.filter(p.green_raw["src_file"] == file).coalesce(1).write.mode("append").parquet(f"{root}/landing/green")
+
+    def start(job, *args):
+        return job(spark, f"{root}/landing", "green", p.green_raw.schema, lambda: spark.read.parquet(f"{root}/listing"),
+                   *args, every="1 second")
+
+    arrive(first)
+    bronze = start(S.ingest_bronze, f"{root}/bronze", f"{root}/checkpoints/bronze")
+    silver = start(S.upsert_silver, p.lookup, f"{root}/silver", f"{root}/checkpoints/silver")
+    try:
+        for query in (bronze, silver):
+            query.processAllAvailable()
+        arrive(second)
+        for query in (bronze, silver):
+            query.processAllAvailable()
+        want = p.green_raw.filter(p.green_raw["src_file"].isin(first, second)).count()
+        assert spark.read.parquet(f"{root}/bronze").count() == want
+        assert {r[0] for r in spark.read.parquet(f"{root}/silver").select("src_file").distinct().collect()} == {first, second}
+        third = p.green_raw.filter(~p.green_raw["src_file"].isin(first, second)).first()["src_file"]
+        arrive(third, listed=False)
+        with pytest.raises(StreamingQueryException, match="the listing lacks this file"):
+            bronze.processAllAvailable()
+    finally:
+        bronze.stop()
+        silver.stop()
+
+
 def test_hour_counts_stream_equals_batch_count(spark, small_dir):
     from pyspark.sql import functions as F
     staged = valid_period(TripPipeline(spark, small_dir).staged())
