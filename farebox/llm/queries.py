@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import language_model, mixing, near_duplicates, neighbours, packing, quality, repeats, sequence_files, token_counts, winnowing
+from farebox.llm import (
+    clustering, language_model, mixing, near_duplicates, neighbours, packing, quality, quality_rules, repeats, sequence_files, token_counts, winnowing,
+)
 from farebox.llm.shared import stored
 
 SEQUENCE_TOKENS = 2048
@@ -101,3 +103,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats strings of 100 bytes from earlier ones, and a digest of what is left."""
     found = repeats.remove_repeats(documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all whole embeddings of 64 components, after ten rounds of k-means in whole numbers."""
+    vectors = clustering.integer_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), size=64)
+    return clustering.clusters(vectors, k=8, rounds=10, seed=3)
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document is made of, the quality rules it breaks, and whether it stays.
+
+    Texts of fewer than 50 words, and those that repeat themselves in more than half of their words, fail before any other rule counts.
+    """
+    found = documents(spark, data_dir).select("doc_id", quality_rules.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    counts = {c: F.col(c) for c in found.columns if c != "doc_id"}
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words").cast("long") > 50 * F.col("n_words").cast("long"))
+    judged = found.withColumns({"base_failed": base_failed, "broken_rules": quality_rules.failed_rules(counts)})
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *(F.col(c).cast("long").alias(c) for c in shown), "base_failed",
+                         (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
