@@ -85,6 +85,12 @@ def hour_of_day(col: Column | str) -> Column:
     return F.hour(_c(col)).cast("long")
 
 
+def hour_start(col: Column | str) -> Column:
+    """The wall-clock hour a timestamp_ntz falls in, as timestamp_ntz."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def day_of_week(col: Column | str) -> Column:
     """0 for Sunday through 6 for Saturday, of the wall-clock date."""
     return (F.dayofweek(_c(col).cast("date")) - 1).cast("long")

@@ -18,10 +18,3 @@ def dedup_latest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
-
-
-def dedup_earliest(df: DataFrame, key: str, first: str, then_desc: Sequence[str]) -> DataFrame:
-    """One row per ``key``: smallest ``first`` (nulls last), then ``then_desc`` descending."""
-    w = Window.partitionBy(key).orderBy(F.col(first).asc_nulls_last(),
-                                        *[F.col(c).desc_nulls_last() for c in then_desc])
-    return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans import gold, silver, staging
-from farebox.session import bounded_broadcast
+from farebox.session import bounded_broadcast, cut_lineage
+from farebox.sources.bronze import candidate_files
 from farebox.sources.lookup import clean_lookup
 from farebox.sources.tables import read_table
 
@@ -51,16 +52,26 @@ class TripPipeline:
     def staged(self, files: DataFrame | None = None, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
         """Staged rows of both feeds; ``files`` restricts them to part of the listing."""
         listing = self.files if files is None else files
-        y = staging.stage_raw(self._rows_of(self.yellow_raw, files), "yellow", listing, extra)
-        g = staging.stage_raw(self._rows_of(self.green_raw, files), "green", listing, extra)
+        y = staging.stage_raw(self._rows_of("yellow", files), "yellow", listing, extra)
+        g = staging.stage_raw(self._rows_of("green", files), "green", listing, extra)
         return y.unionByName(g)
 
-    @staticmethod
-    def _rows_of(raw: DataFrame, files: DataFrame | None) -> DataFrame:
+    def _rows_of(self, service: str, files: DataFrame | None) -> DataFrame:
+        """One feed's rows of the given files only.
+
+        The first and last path reach the scan as pushed filters, so row groups of other files are skipped; the semi join
+        then picks the exact files.
+        """
+        raw = self.raw(service)
         if files is None:
             return raw
-        paths = bounded_broadcast(files.select(F.col("file_path").alias("_path")).distinct())
-        return raw.join(paths, raw["src_file"] == paths["_path"], "left_semi")
+        own = candidate_files(files).filter(F.col("service") == service)
+        ends = own.agg(F.min("file_path").alias("first"), F.max("file_path").alias("last")).first()
+        if ends["first"] is None:
+            return raw.filter(F.lit(False))
+        paths = bounded_broadcast(own.select(F.col("file_path").alias("_path")).distinct())
+        within = raw.filter(F.col("src_file").between(ends["first"], ends["last"]))
+        return within.join(paths, F.col("src_file") == F.col("_path"), "left_semi")
 
     def silver(self, files: DataFrame | None = None, extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
         staged = self.staged(files, extra)
@@ -73,6 +84,11 @@ class TripPipeline:
     def fact(self, files: DataFrame | None = None) -> DataFrame:
         return gold.build_fact(self.silver(files), self.dim_zone)
 
+    def built(self) -> tuple[DataFrame, DataFrame]:
+        """Silver and the fact for jobs that read both: silver is computed once, and the fact from it."""
+        silver_rows = cut_lineage(self.silver())
+        return silver_rows, gold.build_fact(silver_rows, self.dim_zone)
+
     def register_views(self) -> None:
         """Name the layers as temporary views (staged_trips, silver_trips, dim_zone,
         fct_trips) so they can be queried with ``spark.sql``; nothing is stored."""

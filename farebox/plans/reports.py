@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.expressions import (
     VALID_PERIOD_END, VALID_PERIOD_START, day_of_week, hour_band, hour_of_day, is_plausible,
     minutes_between, ntz_literal, rounded_count_share, rounded_mean_of_whole,
-    rounded_money_mean, rounded_money_sum, year_month,
+    rounded_money_mean, rounded_money_sum, safe_divide, year_month,
 )
 from farebox.operators.pivot import pivot_fill_zero
 
@@ -174,8 +174,7 @@ def payment_type_mix(fact: DataFrame) -> DataFrame:
 def tip_rate_by_borough(fact: DataFrame, card_type: int = 1) -> DataFrame:
     """Mean of per-trip tip / fare over card trips; zero or null fares give no ratio."""
     card = fact.filter((F.col("payment_type_id") == card_type) & F.col("pickup_borough").isNotNull())
-    ratio = F.when((F.col("fare_amount") != 0) & F.col("tip_amount").isNotNull(),
-                   F.col("tip_amount") / F.col("fare_amount"))
+    ratio = safe_divide("tip_amount", "fare_amount")
     return (card.groupBy(F.col("pickup_borough").alias("borough"), "service_type")
             .agg(F.count(F.lit(1)).alias("trips"), F.round(F.avg(ratio), 4).alias("tip_rate"))
             .orderBy("borough", "service_type"))

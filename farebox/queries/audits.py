@@ -87,7 +87,7 @@ def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six data tests on silver, fact and dimension built from the folder; raises if one fails."""
     p = TripPipeline(spark, data_dir)
-    return enforce(data_tests(p.silver(), p.fact(), p.dim_zone))
+    return enforce(data_tests(*p.built(), p.dim_zone))
 
 
 def check_load_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:

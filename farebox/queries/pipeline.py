@@ -6,12 +6,14 @@ returns what it stored, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.merge import merge_into_table
 from farebox.plans import coverage as cov
-from farebox.plans import jobs
+from farebox.plans import delivery, jobs
 from farebox.plans.gold import FACT_COLUMNS, build_dim_zone
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.silver import PARTITION_COLUMNS, SILVER_COLUMNS, with_partition_columns
@@ -120,7 +122,7 @@ def merge_silver_incremental(spark: SparkSession, data_dir: str, cutoff: str = "
     p = TripPipeline(spark, data_dir)
     early = p.files.filter(F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz"))
     jobs.write_silver_full(p.silver(early), store.silver)
-    jobs.merge_silver_incremental(p.staged(), p.lookup, store.silver)
+    jobs.merge_silver_incremental(p.staged, p.files, p.lookup, store.silver)
     return jobs.read_silver(spark, store)
 
 
@@ -152,6 +154,45 @@ def sync_columns_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.silver).select(*SILVER_COLUMNS, "congestion_surcharge")
 
 
+def full_refresh_models(spark: SparkSession, data_dir: str, withdrawn: str = RESEND_SUFFIX) -> DataFrame:
+    """Load every file, withdraw those whose path ends in ``withdrawn``, store the revised lookup, and rebuild all tables whole."""
+    store = Store(fresh_root(spark, "refresh"))
+    t = _tables(spark, data_dir)
+    bronze_src.load_bronze(spark, {s: t(f"{s}_trips") for s in SERVICES}, t("landed_files"), None, store.bronze, store.load_runs,
+                           raise_on_empty=False)
+    reload_lookup(t("taxi_zones"), store.lookup)
+    jobs.refresh_models(spark, store)
+    bronze_src.withdraw_files(spark.read.parquet(store.load_runs), F.col("file_path").endswith(withdrawn), store.load_runs)
+    reload_lookup(t("taxi_zones_revised"), store.lookup)
+    jobs.refresh_models(spark, store)
+    return jobs.read_fact(spark, store)
+
+
+def load_complete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every delivery against its announced row count and load only complete service-months."""
+    t = _tables(spark, data_dir)
+    store = Store(fresh_root(spark, "deliveries"))
+    return delivery.load_complete_months(spark, {s: t(f"{s}_trips") for s in SERVICES}, t("landed_files"), t("delivery_manifest"),
+                                         store).orderBy("file_path")
+
+
+def load_months_in_any_order(spark: SparkSession, data_dir: str, periods: list[tuple[str, int, int]] | None = None) -> DataFrame:
+    """One load run per service-month into stores that start empty, the first one once more at the end; returns silver.
+
+    By default the latest month comes first, and yellow before green.
+    """
+    store = Store(fresh_root(spark, "any-order"))
+    order = periods or sorted(_all_periods(spark, data_dir), key=lambda p: (-p[1], -p[2], p[0] != "yellow"))
+    jobs.load_months(spark, _tables(spark, data_dir), store, [*order, order[0]])
+    return jobs.read_silver(spark, store)
+
+
+def report_failures(tests: DataFrame) -> None:
+    """Log every data test that failed, without stopping the job."""
+    for row in tests.filter("failures > 0").collect():
+        logging.getLogger(__name__).warning("data test %s: %d failures", row["test_name"], row["failures"])
+
+
 def rekey_fact_after_zone_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold with the lookup, swap in its revision, rebuild the dimension and rekey the fact."""
     store = Store(fresh_root(spark, "rekey"))
@@ -159,8 +200,7 @@ def rekey_fact_after_zone_change(spark: SparkSession, data_dir: str) -> DataFram
     jobs.write_silver_full(p.silver(), store.silver)
     reload_lookup(p.table("taxi_zones"), store.lookup)
     jobs.build_gold(spark, store)
-    reload_lookup(p.table("taxi_zones_revised"), store.lookup)
-    jobs.build_gold(spark, store)
+    report_failures(jobs.rekey_fact(spark, store, p.table("taxi_zones_revised")))
     return jobs.read_fact(spark, store).select(*FACT_COLUMNS)
 
 
@@ -169,7 +209,7 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = cov.bronze_counts_from_raw(p.yellow_raw, p.files).unionByName(
         cov.bronze_counts_from_raw(p.green_raw, p.files))
     bronze = bronze.groupBy(*cov.KEY).agg(F.sum("rows").alias("rows"))
-    return cov.coverage_counts(bronze, p.silver(), p.fact())
+    return cov.coverage_counts(bronze, *p.built())
 
 
 def coverage_upsert(spark: SparkSession, data_dir: str, service: str = "yellow", year: int = 2019,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import reports
+from farebox.plans import reports, restatements, zones
 from farebox.plans.pipeline import TripPipeline
 
 
@@ -68,7 +68,7 @@ def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     p = TripPipeline(spark, data_dir)
-    return reports.layer_reconciliation(p.silver(), p.fact())
+    return reports.layer_reconciliation(*p.built())
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +109,18 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_duration_quantiles(_fact(spark, data_dir))
+
+
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean minutes from zone to zone, for pricing by route."""
+    return zones.zone_pair_flows(_fact(spark, data_dir))
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where taxis pile up or run short, hour by hour."""
+    return zones.zone_taxi_balance(TripPipeline(spark, data_dir).silver())
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as it was known at the start of every month."""
+    return restatements.revenue_as_reported(TripPipeline(spark, data_dir).staged())

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,9 @@ def pack_variant(raw: DataFrame, keep: tuple[str, ...] = ("src_file",)) -> DataF
                       *[F.col(c) for c in keep])
 
 
+PACKED_COLUMNS = ["v", "src_file"]
+
+
 def candidate_files(files: DataFrame) -> DataFrame:
     """Listing rows of trip services, with the service trimmed and lower-cased; others dropped."""
     norm = F.lower(F.trim(F.col("service")))
@@ -88,13 +91,14 @@ def bronze_rows(raw: DataFrame, service: str, load: DataFrame) -> DataFrame:
     ``load`` lists file_path, year, month, modified_at and run_id. The landed
     file's modification time is stamped as ``ingest_ts``: it is the moment the
     file became loadable, so reruns and backfills stamp the same value and
-    build the same silver table.
+    build the same silver table. ``raw`` has the feed's columns and ``src_file``,
+    or records that are packed already (``v, src_file``).
     """
     listing = bounded_broadcast(load.filter(F.col("service") == service).select(
         F.col("file_path").alias("_file"), F.col("year").cast("long").alias("src_year"),
         F.col("month").cast("long").alias("src_month"),
         F.col("modified_at").cast("timestamp_ntz").alias("ingest_ts"), "run_id"))
-    packed = pack_variant(raw)
+    packed = raw if raw.columns == PACKED_COLUMNS else pack_variant(raw)
     j = packed.join(listing, packed["src_file"] == listing["_file"], "inner")
     return j.select("v", "src_file", "ingest_ts", F.lit(service).alias("src_service"),
                     "src_year", "src_month", "run_id")
@@ -156,8 +160,16 @@ def load_bronze(spark: SparkSession, raw_by_service: dict[str, DataFrame], files
     return per_file.select("file_path", "service", "year", "month", "rows_appended")
 
 
+def loads_in_force(log: DataFrame) -> DataFrame:
+    """``run_id, src_file, loaded_at`` of every load that is recorded as ``ok`` and wasn't withdrawn."""
+    return (log.groupBy("run_id", F.col("file_path").alias("src_file"))
+            .agg(F.max(F.when(F.col("status") == "ok", F.col("loaded_at"))).alias("loaded_at"),
+                 F.count_if(F.col("status") == "withdrawn").alias("_withdrawn"))
+            .filter(F.col("loaded_at").isNotNull() & (F.col("_withdrawn") == 0)).drop("_withdrawn"))
+
+
 def committed_rows(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Bronze rows of runs the load log records as ``ok``.
+    """Bronze rows of loads that the load log records as ``ok`` and that weren't withdrawn.
 
     A run whose append finished but whose log rows were never written (a crash
     in between) is not committed: its rows stay invisible to silver and to the
@@ -165,8 +177,24 @@ def committed_rows(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
     """
     if log is None:
         return bronze.limit(0)
-    ok_runs = bounded_broadcast(log.filter(F.col("status") == "ok").select("run_id").distinct())
-    return bronze.join(ok_runs, "run_id", "left_semi")
+    loads = bounded_broadcast(loads_in_force(log).select("run_id", "src_file"))
+    return bronze.join(loads, ["run_id", "src_file"], "left_semi").select(*bronze.columns)
+
+
+def withdraw_files(log: DataFrame, chosen: Column, runs_path: str, withdrawn_at: dt.datetime | None = None) -> int:
+    """Take files out of bronze by recording their loads as withdrawn; returns how many loads that were.
+
+    ``chosen`` is a condition on the log's columns. The records become invisible at once and go away with the next
+    compaction. A withdrawn file is loaded again only after it has changed in the landing area.
+    """
+    at = withdrawn_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    current = loads_in_force(log).select("run_id", F.col("src_file").alias("file_path"))
+    out = cut_lineage(log.filter((F.col("status") == "ok") & chosen).join(current, ["run_id", "file_path"], "left_semi")
+                      .dropDuplicates(["run_id", "file_path"])
+                      .select("run_id", "file_path", "size_bytes", "modified_at", F.lit(at).cast("timestamp_ntz").alias("loaded_at"),
+                              F.lit("withdrawn").alias("status")))
+    out.write.mode("append").parquet(runs_path)
+    return out.count()
 
 
 # Cross-check SQL (DuckDB dialect) for deciding which landed files to load.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,20 +37,31 @@ def clean_lookup(raw: DataFrame) -> DataFrame:
     )
 
 
+class LookupRefused(ValueError):
+    """A lookup file that wasn't stored; the lookup stored before it stays."""
+
+
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup CSV with a header line, strictly: a malformed row fails the read.
+    """Read a lookup CSV strictly: another header, or a record with too few or too many fields, fails the read.
 
-    Every field is read as text first so a non-numeric id fails validation
-    instead of silently becoming null.
+    Quoted fields may hold commas, doubled quotes and line breaks; text is kept byte for byte. A location id that isn't
+    an integer reads as null, which the reload refuses.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in LOOKUP_FILE_SCHEMA])
     raw = (spark.read.schema(text_schema)
-           .option("header", True).option("mode", "FAILFAST").option("escape", '"')
+           .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+           .option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    return raw.select(
-        F.col("LocationID").cast("long").alias("LocationID"),
-        "Borough", "Zone", "service_zone",
-    )
+    return raw.select(F.expr("try_cast(LocationID AS BIGINT)").alias("LocationID"), "Borough", "Zone", "service_zone")
+
+
+def load_lookup_csv(spark: SparkSession, path: str, store_path: str) -> DataFrame:
+    """Replace the stored lookup by a CSV file, whole or not at all: any fault in it raises ``LookupRefused``."""
+    try:
+        return reload_lookup(read_lookup_csv(spark, path), store_path)
+    except (PySparkException, Py4JJavaError) as e:  # the latter is what a failed write raises
+        raise LookupRefused(f"zone lookup {path} can't be read; stored lookup kept: {str(e).splitlines()[0]}") from e
 
 
 def lookup_problems(raw: DataFrame) -> DataFrame:
@@ -72,9 +85,9 @@ def reload_lookup(raw: DataFrame, store_path: str) -> DataFrame:
     staged = spark.read.parquet(staging)
     check = lookup_problems(staged).first()
     if check["rows"] < 1:
-        raise ValueError("zone lookup load yielded no rows; stored lookup kept")
+        raise LookupRefused("zone lookup load yielded no rows; stored lookup kept")
     if check["missing_ids"] > 0:
-        raise ValueError(f"zone lookup has {check['missing_ids']} rows without LocationID; stored lookup kept")
+        raise LookupRefused(f"zone lookup has {check['missing_ids']} rows without an integer LocationID; stored lookup kept")
     clean_lookup(staged).write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)
 
@@ -82,11 +95,11 @@ def reload_lookup(raw: DataFrame, store_path: str) -> DataFrame:
 def unique_lookup(lookup: DataFrame) -> DataFrame:
     """At most one lookup row per location id, so enrichment can never fan out.
 
-    On a repeated id the row with the smallest (borough, zone_name) wins, nulls
+    On a repeated id the row with the smallest (zone_name, borough) wins, nulls
     last; repeated ids are reported by the duplicate-id check.
     """
     w_order = F.struct(
-        F.col("borough").isNull(), F.col("borough"), F.col("zone_name").isNull(), F.col("zone_name"))
+        F.col("zone_name").isNull(), F.col("zone_name"), F.col("borough").isNull(), F.col("borough"))
     return (lookup.filter(F.col("location_id").isNotNull())
             .groupBy("location_id")
             .agg(F.min_by(F.struct("borough", "zone_name"), w_order).alias("z"))
@@ -106,7 +119,7 @@ lookup AS (
 zones AS (
   SELECT location_id, borough, zone_name FROM (
     SELECT *, row_number() OVER (PARTITION BY location_id
-                                 ORDER BY borough ASC NULLS LAST, zone_name ASC NULLS LAST) AS rn
+                                 ORDER BY zone_name ASC NULLS LAST, borough ASC NULLS LAST) AS rn
     FROM lookup WHERE location_id IS NOT NULL) WHERE rn = 1
 )"""
 

@@ -3,6 +3,7 @@
     <root>/landing/service=S/year=YYYY/month=MM/   landed raw files
     <root>/bronze/<service>/                        raw records + lineage, by src_year/src_month/run_id
     <root>/bronze_load_runs/                        load log, one row per (run, file)
+    <root>/deliveries/                              checked deliveries, one row per announced or landed file
     <root>/lookup/taxi_zones/                       stored zone lookup
     <root>/silver/trips/                            silver, by service_type/pickup_month
     <root>/gold/dim_zone/                           zone dimension
@@ -33,6 +34,10 @@ class Store:
     def load_runs(self) -> str:
         return self._p("bronze_load_runs")
 
+    @property
+    def deliveries(self) -> str:
+        return self._p("deliveries")
+
     @property
     def lookup(self) -> str:
         return self._p("lookup", "taxi_zones")

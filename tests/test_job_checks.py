@@ -81,5 +81,9 @@ def test_load_month_counts_its_own_files(spark, small_dir):
 def test_load_checks_flag_empty_files(spark, small_dir):
     rows = QA.check_load_nonempty(spark, small_dir).collect()
     assert {r["scope"] for r in rows} == {"file", "month", "lookup"}
-    assert all(r["passed"] == (r["rows"] >= 1) for r in rows)
+    p = TripPipeline(spark, small_dir)
+    want = {r[0]: r[1] for r in p.yellow_raw.select("src_file").union(p.green_raw.select("src_file")).groupBy("src_file").count().collect()}
+    files = {r["name"]: (r["rows"], r["passed"]) for r in rows if r["scope"] == "file"}
+    assert files == {r["file_path"]: (want.get(r["file_path"], 0), r["file_path"] in want) for r in p.files.filter("service != 'fhv'").collect()}
+    assert (0, False) in files.values()
     assert [r for r in rows if r["scope"] == "lookup"][0]["passed"]

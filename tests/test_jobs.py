@@ -1,14 +1,20 @@
 """Store-writing jobs: replays, restarts, incremental merges and layout changes."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.plans.jobs import build_gold, read_fact, read_silver, run_periods, write_silver_full
+from farebox.operators.checks import DataTestFailure
+from farebox.plans.jobs import (
+    build_gold, load_months, merge_silver_incremental, read_fact, read_silver, rekey_fact, run_periods, write_silver_full,
+)
+from farebox.plans.quality import data_tests, enforce
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.silver import SILVER_COLUMNS
 from farebox.queries import pipeline as QP
+from farebox.sources import landing
 from farebox.sources.lookup import reload_lookup
 from farebox.sources.store import Store
 from tests.compare import _rows, _sort_key
@@ -61,10 +67,14 @@ def test_run_row_count_matches_raw_rows(spark, small_dir):
     assert sum(r["rows"] for r in runs) == p.yellow_raw.count() + p.green_raw.count()
 
 
-def test_land_month_twice_keeps_one_copy(spark, small_dir):
-    a = sorted(tuple(r) for r in QP.land_month(spark, small_dir).collect())
-    b = sorted(tuple(r) for r in QP.land_month(spark, small_dir).collect())
-    assert a == b
+def test_landing_a_month_again_replaces_it_alone(spark, small_dir):
+    p, root = TripPipeline(spark, small_dir), tempfile.mkdtemp(prefix="farebox-land-")
+    count = lambda month: landing.land_month(p.yellow_raw, p.files, root, "yellow", 2019, month).groupBy().sum("records").first()[0]
+    march, april = count(3), count(4)
+    smaller = landing.land_month(p.yellow_raw.filter("trip_distance > 5"), p.files, root, "yellow", 2019, 3)
+    left = smaller.groupBy().sum("records").first()[0]
+    assert 0 < left < march
+    assert spark.read.parquet(root).count() == left + april
     with pytest.raises(ValueError):
         QP.land_month(spark, small_dir, service="fhv")
 
@@ -91,7 +101,70 @@ def test_rekey_follows_new_numbering(spark, small_dir):
     fact = QP.rekey_fact_after_zone_change(spark, small_dir)
     assert fact.count() == TripPipeline(spark, small_dir).silver().count()
     dim = QP.build_dim_zone_table(spark, small_dir)
-    assert dim.filter("location_id = 1").first()["zone_sk"] == 1
+    old = {r["location_id"]: r["zone_sk"] for r in dim.collect()}
+    silver = {r["trip_hash"]: r["pu_location_id"] for r in TripPipeline(spark, small_dir).silver().collect()}
+    keys = {}
+    for r in fact.collect():
+        keys.setdefault(silver[r["trip_hash"]], set()).add(r["pu_zone_sk"])
+    assert all(len(k) == 1 for k in keys.values())
+    new = {i: next(iter(k)) for i, k in keys.items()}
+    # The revision adds ids 38 and 266 and lacks 200: ids between 38 and 200 move up by one, those above keep their keys.
+    for i in new.keys() & old.keys() - {200}:
+        assert new[i] == old[i] + (38 < i < 200)
+    assert len(new) > 100 and any(38 < i < 200 for i in new) and new.get(200) is None and new.get(None) is None
+    assert 266 not in old and new.get(266, 262) is not None
+
+
+def test_a_repeated_zone_id_fails_one_data_test_and_an_orphan_key_stops_the_run(spark, small_dir):
+    p, store = TripPipeline(spark, small_dir), Store(tempfile.mkdtemp(prefix="farebox-rekey-"))
+    write_silver_full(p.silver().limit(200), store.silver)
+    results = {r["test_name"]: r["failures"] for r in rekey_fact(spark, store, p.table("taxi_zones_revised")).collect()}
+    assert {n for n, failures in results.items() if failures} == {"unique_dim_zone_zone_sk"} and max(results.values()) == 1
+    orphan = read_fact(spark, store).withColumn("pu_zone_sk", F.lit(9999).cast("long"))  # made up: no zone has this key
+    with pytest.raises(DataTestFailure, match="relationships_fct_trips_pu_zone_sk"):
+        enforce(data_tests(read_silver(spark, store), orphan, p.dim_zone))
+
+
+def test_an_incremental_merge_reads_new_files_only(spark, small_dir, full_silver):
+    p, store, asked = TripPipeline(spark, small_dir), Store(tempfile.mkdtemp(prefix="farebox-new-")), []
+    early = p.files.filter("modified_at < timestamp_ntz'2019-04-01 00:00:00'")
+    write_silver_full(p.silver(early), store.silver)
+    mark = read_silver(spark, store).agg(F.max("ingest_ts")).first()[0]
+
+    def staged(files):
+        asked.extend(files.collect())
+        rows = p.staged(files)
+        plan = rows._jdf.queryExecution().toString()
+        assert "PushedFilters: [IsNotNull(src_file), GreaterThanOrEqual(src_file,landing/service=" in plan
+        return rows
+
+    merge_silver_incremental(staged, p.files, p.lookup, store.silver)
+    assert asked and all(r["modified_at"] >= mark for r in asked)
+    same_rows(read_silver(spark, store), full_silver)
+
+
+def test_months_load_one_by_one_and_an_empty_one_fails_alone(spark, small_dir):
+    empty = ("yellow", 2019, 7)  # made up: a listed file of a month without trips
+    extra = [("landing/service=yellow/year=2019/month=07/empty.parquet", *empty, 10, dt.datetime(2019, 8, 1))]
+
+    def tables(name):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        return table.unionByName(spark.createDataFrame(extra, table.schema)) if name == "landed_files" else table
+
+    store, order = Store(tempfile.mkdtemp(prefix="farebox-months-")), [("yellow", 2019, 4), empty, ("green", 2019, 1), ("yellow", 2019, 2)]
+    assert load_months(spark, tables, store, [*order, order[0]]) == [empty]
+    p = TripPipeline(spark, small_dir)
+    loaded = p.files.filter("(service = 'yellow' and month in (2, 4)) or (service = 'green' and month = 1)")
+    same_rows(read_silver(spark, store), p.silver(loaded))
+    assert read_fact(spark, store).count() == read_silver(spark, store).count()
+
+
+def test_a_refresh_leaves_nothing_of_withdrawn_files(spark, small_dir):
+    fact = QP.full_refresh_models(spark, small_dir)
+    p = TripPipeline(spark, small_dir, zones_table="taxi_zones_revised")
+    first = p.files.filter(~F.col("file_path").endswith("-resend.parquet"))
+    same_rows(fact, p.fact(first))
+    assert fact.count() < p.silver().count()
 
 
 def test_load_month_rejects_unknown_service(spark, small_dir):

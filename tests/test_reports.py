@@ -1,8 +1,13 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from farebox.plans import reports as R
 from farebox.plans.pipeline import FACT_TRIPS_SQL, SILVER_TRIPS_SQL, TripPipeline
+from farebox.plans.restatements import REVENUE_AS_REPORTED_SQL
 from farebox.plans.staging import STAGED_TRIPS_SQL
+from farebox.plans.zones import ZONE_PAIR_FLOWS_SQL, ZONE_TAXI_BALANCE_SQL
+from farebox.queries import reports as QR
 from tests.compare import assert_same_rows
 
 REPORTS = [
@@ -50,6 +55,21 @@ def test_report_matches_sql(spark, request, which, name, sql, ordered):
     assert_same_rows(df, sql, d, ordered=ordered)
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_zone_and_restatement_reports_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(QR.zone_pair_flows(spark, d), ZONE_PAIR_FLOWS_SQL, d, ordered=True)
+    balance = QR.zone_taxi_balance(spark, d)
+    assert_same_rows(balance, ZONE_TAXI_BALANCE_SQL, d, ordered=True)
+    silver = TripPipeline(spark, d).silver()
+    ends = silver.agg(F.count("pu_location_id"), F.count("do_location_id")).first()
+    assert tuple(balance.agg(F.sum("taxis_out"), F.sum("taxis_in")).first()) == tuple(ends)
+    reported = QR.revenue_as_reported(spark, d)
+    assert_same_rows(reported, REVENUE_AS_REPORTED_SQL, d, ordered=True)
+    last = reported.groupBy("report_date").agg(F.sum("trips").alias("n")).orderBy(F.desc("report_date")).first()
+    assert last["n"] == silver.count()
+
+
 def test_layer_reconciliation(spark, small_dir):
     p = TripPipeline(spark, small_dir)
     assert_same_rows(R.layer_reconciliation(p.silver(), p.fact()), R.LAYER_RECONCILIATION_SQL, small_dir)
