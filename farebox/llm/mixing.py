@@ -92,6 +92,14 @@ def mixing_plan(docs: DataFrame, weights: list[float] | DataFrame, share: float
                   .select("source", "source_size", "target", "epochs", "last_key"), "mix-plan")
 
 
+def _taken(docs: DataFrame, plan: DataFrame, seed: int, id_col: str, source_col: str) -> DataFrame:
+    """``row, copies``: each row of ``docs`` whole in one column, so that its columns can have any names, and how often it is taken."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("own_source"), sampling_key(id_col, seed).alias("key"))
+    once_more = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    return (rows.join(plan.select("source", "epochs", "last_key"), F.col("own_source").eqNullSafe(F.col("source")), "left")
+            .select("row", F.coalesce(F.col("epochs") + once_more, F.lit(0)).alias("copies")))
+
+
 def copies_taken(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: str = "doc_id", source_col: str = "source",
                  copies_col: str = "copies") -> DataFrame:
     """``docs`` with the number of times that the mix takes each row, in ``copies_col`` (replaced if it exists).
@@ -99,16 +107,10 @@ def copies_taken(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: str =
     ``plan`` has a row per source, so Spark sends it to the documents; texts don't move. Sources that the plan
     lacks are not taken. Repeated rows get the same number, and reruns agree.
     """
-    own = plan.select(F.col("source").alias("_mix_source"), F.col("epochs").alias("_mix_epochs"),
-                      F.col("last_key").alias("_mix_last"))
-    once_more = F.when(sampling_key(id_col, seed) <= F.col("_mix_last"), 1).otherwise(0)
-    return (docs.join(own, F.col(source_col).eqNullSafe(F.col("_mix_source")), "left")
-            .withColumn(copies_col, F.coalesce(F.col("_mix_epochs") + once_more, F.lit(0)))
-            .drop("_mix_source", "_mix_epochs", "_mix_last"))
+    return _taken(docs, plan, seed, id_col, source_col).select(F.col("row").withField(copies_col, F.col("copies")).alias("row")).select("row.*")
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, **columns) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The mix itself: every row of ``docs`` as many times as ``plan`` takes it, with the columns of ``docs``."""
-    taken = copies_taken(docs, plan, copies_col="_mix_copies", **columns)
-    return taken.where("_mix_copies > 0").withColumn("_mix_copies", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))) \
-        .drop("_mix_copies")
+    taken = _taken(docs, plan, seed, id_col, source_col).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

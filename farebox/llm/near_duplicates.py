@@ -268,9 +268,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
+    keys = ["first_id", "first_key"]
     found = (near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("first")
-             .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_first_id"), F.col("text_key").alias("_first_key")))
-    # One shuffle by these two columns serves the join and the choice among equal rows.
-    keyed = docs.withColumns({"_first_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")), "_first_key": text_key(text_col)})
-    keys = ["_first_id", "_first_key"]
-    return keyed.join(found, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+             .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("first_id"), F.col("text_key").alias("first_key")))
+    # The rows travel whole in one column, so that theirs can have any names. One shuffle serves the join and the choice among equal rows.
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("first_id"), text_key(text_col).alias("first_key"))
+    return keyed.join(found, keys, "left_semi").dropDuplicates(keys).select("row.*")

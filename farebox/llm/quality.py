@@ -148,21 +148,26 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def classify(docs: DataFrame, labels: DataFrame, site_col: str = "source", path_col: str = "lang", threshold: float = 0.5,
-             id_col: str = "doc_id", text_col: str = "text", rejection_col: str = "rejection") -> DataFrame:
-    """``docs`` with the probability that each row is junk or toxic in ``rejection_col`` (replaced if it exists).
+def classify(docs: DataFrame, labels: DataFrame, site_col: str = "source", path_col: str = "lang", id_col: str = "doc_id",
+             text_col: str = "text", rejection_col: str = "rejection", keep: list[str] | None = None) -> DataFrame:
+    """``docs``, or its columns ``keep``, with the probability that each row is junk or toxic in ``rejection_col`` (replaced if it exists).
 
-    Rows above ``threshold`` are to be rejected. A null text counts as empty; null sites and paths are places of their own. Without usable labels
-    every document gets the same score. Texts don't move between machines: each task scores its own rows, once for the places' posteriors and
-    once for the result.
+    Rows above 0.5 are more likely bad than good. A null text counts as empty; null sites and paths are places of their own. Without usable labels
+    every document gets the same score. Each text is scored once: the score is written beside the kept columns, and both the places'
+    posteriors and the result come from there.
     """
     models = fit_models(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), labels)
-    evidence = rejection_evidence(models, text_col)
-    places = site_posteriors(docs.select(F.col(site_col).alias("site"), F.col(path_col).alias("path"), evidence.alias("evidence")))
-    places = places.select(*(F.col(c).alias(f"_place_{c}") for c in places.columns))
-    lift = _log_odds(F.col("_place_posterior")) - _log_odds(F.col("_place_overall"))
-    combined = 1 / (1 + F.exp(-(_log_odds(F.col("_place_evidence")) + lift)))
-    return (docs.withColumn("_place_evidence", evidence)
-            .join(places, F.col(site_col).eqNullSafe(F.col("_place_site")) & F.col(path_col).eqNullSafe(F.col("_place_path")), "left")
-            .withColumn(rejection_col, F.coalesce(combined, F.col("_place_evidence")))
-            .drop("_place_evidence", *places.columns))
+    # The rows travel whole in one column, so that theirs can have any names.
+    scored = stored(docs.select(F.struct(*(keep or ["*"])).alias("row"), F.col(site_col).alias("site"), F.col(path_col).alias("path"),
+                                rejection_evidence(models, text_col).alias("evidence")), "scored")
+    places = site_posteriors(scored).select(F.col("site").alias("own_site"), F.col("path").alias("own_path"), "posterior", "overall")
+    lift = _log_odds(F.col("posterior")) - _log_odds(F.col("overall"))
+    combined = F.coalesce(1 / (1 + F.exp(-(_log_odds(F.col("evidence")) + lift))), F.col("evidence"))
+    return (scored.join(places, F.col("site").eqNullSafe(F.col("own_site")) & F.col("path").eqNullSafe(F.col("own_path")), "left")
+            .select(F.col("row").withField(rejection_col, combined).alias("row")).select("row.*"))
+
+
+def without_rejected(docs: DataFrame, labels: DataFrame, **columns: str) -> DataFrame:
+    """The rows of ``docs`` that ``classify`` takes for neither junk nor toxic, with the columns of ``docs``."""
+    free = next(name for i in range(len(docs.columns) + 1) if (name := f"rejection_{i}") not in map(str.lower, docs.columns))
+    return classify(docs, labels, rejection_col=free, **columns).where(F.col(free) <= 0.5).drop(free)

@@ -237,9 +237,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Of rows with the same id and text the one that loses least stands for all. Characters that a cut divides go, too.
     """
     text = F.pandas_udf(lambda kept: kept.map(cleaned), "string")
-    changed = (remove_repeats(docs, id_col, text_col).where("n_removed > 0")
-               .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.min_by(F.struct("kept"), "n_removed").alias("_kept")).select("_id", "_key", text("_kept.kept").alias("_kept")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_key(text_col) == F.col("_key"))
-    joined = docs.join(changed, same, "left").withColumn(text_col, F.coalesce("_kept", F.col(text_col)))
-    return joined.where(F.col("_kept").isNull() | (F.col("_kept") != "")).select(*docs.columns)
+    changed = (remove_repeats(docs, id_col, text_col).where("n_removed > 0").groupBy("doc_id", "text_key")
+               .agg(F.min_by(F.struct("kept"), "n_removed").alias("rest")).select("doc_id", "text_key", text("rest.kept").alias("rest")))
+    # The rows travel whole in one column, so that theirs can have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(text_col).alias("key"))
+    joined = rows.join(changed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    whole = F.when(F.col("rest").isNull(), F.col("row")).otherwise(F.col("row").withField(text_col, F.col("rest")))
+    return joined.where("rest is null or rest != ''").select(whole.alias("row")).select("row.*")

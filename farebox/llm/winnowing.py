@@ -1,7 +1,9 @@
 """Document fingerprints by winnowing, with Spark's own functions only.
 
-Every run of ``GRAM`` words of a text is hashed, and of every ``WINDOW`` neighbouring hashes the smallest is kept,
-the rightmost one of equals. Two texts that share ``GRAM + WINDOW - 1`` words in a row therefore share a kept hash.
+Every run of ``GRAM`` characters of a text is hashed, and of every ``WINDOW`` neighbouring hashes the smallest is kept,
+the rightmost one of equals. Two texts that share ``GRAM + WINDOW - 1`` characters in a row therefore share a kept hash.
+The hashes roll: each is made of those of its run's quarters, which it shares with the runs that start there, so that a
+place costs two short steps and not one for each character of its run. The minima of windows are built in the same way.
 """
 
 from __future__ import annotations
@@ -11,38 +13,36 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 3
-WINDOW = 4
-SPACE = r"[\x20\x09-\x0D]+"
+from farebox.llm.expressions import let
+
+QUARTER = 4
+GRAM = WINDOW = 4 * QUARTER
 POSITION_BITS = 28
 MAX_POSITION = (1 << POSITION_BITS) - 1
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def winnow(text: Column) -> Column:
     """The kept hashes of ``text`` with their positions, packed in longs; null counts as empty.
 
-    The upper bits hold the hash and the lower ones the position in words, counted down, so that the smallest
+    The upper bits hold the hash and the lower ones the position in characters, counted down, so that the smallest
     long of a window is its smallest hash at the rightmost place. ``hashes`` and ``positions`` unpack them. A text of fewer
-    than ``GRAM`` words has one hash of them all; one with fewer than ``WINDOW`` hashes keeps their smallest.
+    than ``GRAM`` characters has one hash of them all; one with fewer than ``WINDOW`` hashes keeps their smallest.
     """
     def but_last(xs: Column, n: int) -> Column:
         return F.slice(xs, F.lit(1), F.greatest(F.size(xs) - n, F.lit(1)))
 
-    def packed(words: Column) -> Column:
-        return F.transform(but_last(words, GRAM - 1), lambda word, i: F.shiftleft(
-            F.xxhash64(word, *(F.get(words, i + n) for n in range(1, GRAM))), POSITION_BITS)
-            .bitwiseOR(F.lit(MAX_POSITION).cast("long") - i))
+    def with_later(xs: Column, step: int, use: Callable[..., Column]) -> Callable[[Column, Column], Column]:
+        return lambda x, i: use(x, *(F.get(xs, i + n * step) for n in range(1, 4)))
+
+    def packed(quarters: Column) -> Column:
+        whole = with_later(quarters, QUARTER, F.xxhash64)
+        return F.transform(but_last(quarters, GRAM - 1), lambda x, i: F.shiftleft(whole(x, i), POSITION_BITS)
+                           .bitwiseOR(F.lit(MAX_POSITION).cast("long") - i))
 
-    # The smallest of two neighbours, then of two such pairs.
-    pairs = lambda keys: F.transform(keys, lambda x, i: F.least(x, F.get(keys, i + 1)))
-    fours = lambda keys: F.transform(keys, lambda x, i: F.least(x, F.get(keys, i + 2)))
-    words = F.split(F.coalesce(text, F.lit("")), SPACE)
-    return F.array_distinct(but_last(_let(_let(_let(words, packed), pairs), fours), WINDOW - 1))
+    chars = F.split(F.coalesce(text, F.lit("")), "")
+    quarters = let(chars, lambda xs: F.transform(xs, with_later(xs, 1, F.xxhash64)))
+    smallest = let(let(quarters, packed), lambda xs: F.transform(xs, with_later(xs, 1, F.least)))
+    return F.array_distinct(let(smallest, lambda xs: F.transform(but_last(xs, WINDOW - 1), with_later(xs, QUARTER, F.least))))
 
 
 def hashes(fingerprint: Column) -> Column:
@@ -51,7 +51,7 @@ def hashes(fingerprint: Column) -> Column:
 
 
 def positions(fingerprint: Column) -> Column:
-    """The positions, in words from 0, of a fingerprint's hashes."""
+    """The positions, in characters from 0, of a fingerprint's hashes."""
     return F.transform(fingerprint, lambda x: F.lit(MAX_POSITION) - x.bitwiseAND(F.lit(MAX_POSITION)))
 
 
@@ -62,7 +62,7 @@ def digest(fingerprint: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared part, from 0 to 1, of two sets of hashes."""
-    return _let(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
+    return let(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
@@ -84,7 +84,7 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
         heads = F.array(*(F.lit(c[0]) for c in chunks))
         inner = F.array(*(F.array(*map(F.lit, c)) for c in chunks))
         below = lambda xs: F.size(F.filter(xs, lambda x: x <= F.coalesce("doc_id", F.lit(bounds[0] - 1))))
-        group = _let(below(heads), lambda n: F.when(n == 0, 0).otherwise((n - 1) * step + below(F.element_at(inner, F.greatest(n, F.lit(1))))))
+        group = let(below(heads), lambda n: F.when(n == 0, 0).otherwise((n - 1) * step + below(F.element_at(inner, F.greatest(n, F.lit(1))))))
     is_bound = F.col("doc_id").isin(bounds) if len(bounds) < 10 else F.array_contains(F.array(*map(F.lit, bounds)), F.col("doc_id"))
     is_first = F.col("doc_id").eqNullSafe(F.lit(first))
     place = lambda g, extra: F.struct(g.cast("int").alias("group"), F.lit(extra).alias("extra"))

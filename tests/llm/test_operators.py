@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -21,7 +22,34 @@ ROWS = [(1, f"one {COMMON} end"), (2, f"one {COMMON} end"), (3, f"two {COMMON} o
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, f"s{(i or 0) % 3}" if i != 3 else None, "x") for i, t in ROWS]
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, _first_id string").repartition(3)
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(3)
+
+
+# Names that the operators use for columns of their own.
+INNER_NAMES = """row id key rest kept first_id first_key text_key own_source epochs last_key copies col site path evidence posterior overall
+own_site own_path rejection rejection_0 n_removed class_id first place""".split()
+
+
+@pytest.fixture(scope="module")
+def named(docs):
+    return docs.select("*", *(F.concat(F.lit(f"{c} of "), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))).alias(c) for c in INNER_NAMES))
+
+
+def check_values(found, named):
+    """The columns of ``named`` are there, in order, with the values of the row's own id."""
+    rows = found.collect()
+    assert found.columns == named.columns and rows
+    for r in rows:
+        assert all(r[c] == f"{c} of {'none' if r['doc_id'] is None else r['doc_id']}" for c in INNER_NAMES)
+
+
+def test_rows_keep_columns_of_any_name(named):
+    check_values(near_duplicates.without_near_duplicates(named), named)
+    check_values(repeats.without_repeats(named), named)
+    check_values(mixing.mixed_documents(named, mixing.mixing_plan(named, [5.0, 2.0, 1.0], share=1.5)), named)
+    check_values(quality.without_rejected(named, named.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))), named)
+    counted = mixing.copies_taken(named, mixing.mixing_plan(named, [1.0]), copies_col="copies")
+    assert counted.columns == named.columns and {type(r.copies) for r in counted.collect()} == {int}
 
 
 @pytest.fixture(scope="module")
@@ -127,13 +155,37 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(empty, mixing.mixing_plan(empty, [1.0])).count() == 0
 
 
-def test_fingerprints_of_equal_texts_are_equal_and_shared_runs_match(spark):
-    run = "a b c d e f g h"
-    row = spark.createDataFrame([(f"x y {run} z", f"{run} q r", None)], "a string, b string, c string").select(
-        *(winnowing.winnow(F.col(c)).alias(c) for c in "abc"))
-    shared = row.select(winnowing.likeness(winnowing.hashes(F.col("a")), winnowing.hashes(F.col("b"))),
-                        winnowing.likeness(winnowing.hashes(F.col("a")), winnowing.hashes(F.col("a"))), F.size("c")).first()
-    assert 0 < shared[0] < 1 and shared[1] == 1 and shared[2] == 1
+def winnowed(text):
+    """The kept ``(position, hash)`` of a text, window by window."""
+    def spark_hash(values):
+        h = 42
+        for v in values:
+            h = xxhash.xxh64_intdigest(v, seed=h)
+        return h
+
+    chars = [c.encode() for c in text] or [b""]
+    quarters = [spark_hash(chars[i:i + 4]).to_bytes(8, "little") for i in range(len(chars))]
+    grams = [spark_hash(quarters[i:i + 16:4]) for i in range(max(1, len(chars) - 15))]
+    short = [h << 28 & 2**64 - 1 for h in grams]
+    signed = [(h - 2**64 if h >> 63 else h) >> 28 for h in short]
+    windows = [range(i, min(i + 16, len(signed))) for i in range(max(1, len(signed) - 15))]
+    return {min(((signed[j], -j) for j in w)) for w in windows}
+
+
+def test_fingerprints_equal_winnowing_window_by_window(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("ab é日\n😀"), n)) for n in (1, 15, 16, 17, 30, 31, 32, 200, 2000)] + ["", None, "a" * 500]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string").select("i", winnowing.winnow(F.col("text")).alias("f"))
+    for r in rows.select("i", winnowing.positions(F.col("f")).alias("at"), F.transform("f", lambda x: F.shiftright(x, 28)).alias("h")).collect():
+        assert set(zip(r.h, (-p for p in r.at), strict=True)) == winnowed(texts[r.i] or "")
+
+
+def test_an_edit_leaves_the_rest_of_a_fingerprint(spark):
+    text = "".join(np.random.default_rng(1).choice(list("abcdefgh"), 2000))  # no white space
+    row = spark.createDataFrame([(text, text[:999] + "x" + text[1000:], text[500:531] + "y" * 40)], "a string, b string, c string").select(
+        *(winnowing.hashes(winnowing.winnow(F.col(c))).alias(c) for c in "abc"))
+    near, part, same = row.select(*(winnowing.likeness(F.col("a"), F.col(c)) for c in "bca")).first()
+    assert 0.9 < near < 1 and 0 < part < near and same == 1
 
 
 def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
