@@ -14,7 +14,7 @@ from farebox.llm.shared import stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier takes for neither junk nor toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.classify(docs, labels, rejection_col="_rejection").where("_rejection <= 0.5").select(*docs.columns)
+    return quality.without_rejected(docs, labels)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
