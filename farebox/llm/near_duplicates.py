@@ -25,6 +25,8 @@ BANDS, BAND_VALUES = 42, 6
 COMPARED, STEP = 128, 16
 BLOCK_TEXTS = 512
 HELD_MEMBERS = 20_000
+# Hashing takes some 40 bytes of memory for each byte of text.
+HASHED_BYTES = 2 << 20
 TOLERANCE = 1e-6
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,8 +79,8 @@ def _write_sets(rows: DataFrame, root: str, words: int) -> DataFrame:
     names = ["doc_id", "text_key", "place", "grams", "set_key", "bands"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = TaskContext.get().partitionId() << 12
-        for b in slices(batches):
+        file = TaskContext.get().partitionId() << 20  # room for a million batches of each task
+        for b in slices(batches, HASHED_BYTES):
             sets = ngram_sets(b.column("text"), words)
             values = np.stack([minhash(s) if len(s) else np.zeros(BANDS * BAND_VALUES, np.uint32) for s in sets])
             save_array(f"{root}/{file}-grams.npy", np.concatenate(sets))

@@ -46,12 +46,12 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.diff(before) + 1
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], size_limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size_limit`` bytes of text, or one longer text."""
     for b in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(b):
-            upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+            upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + size_limit, side="right")))
             yield b.slice(at, upto - at)
             at = upto
