@@ -147,3 +147,22 @@ def merge_into_table(path: str, source: DataFrame, key: str, partition_cols: Seq
     (balanced(merged, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return {"mode": "partitions", "touched": len(touched)}
+
+
+def replace_rows(path: str, outdated: DataFrame, rows: DataFrame, key: str, partition_cols: Sequence[str]) -> None:
+    """Take the stored rows of some keys out of the table at ``path`` and put ``rows`` in.
+
+    ``outdated`` holds these keys with their partition columns, and ``rows`` belong to the same partitions. Only these are
+    read and rewritten. A partition that is left without rows keeps an empty file, since an overwrite only replaces what it writes.
+    """
+    target = read_if_exists(outdated.sparkSession, path)
+    touched = {tuple(r) for r in outdated.select(*partition_cols).distinct().collect()}
+    stored = _partition_filter(target, partition_cols, sorted(touched))
+    kept = stored.join(outdated.select(key), key, "left_anti").select(*target.columns).unionByName(rows.select(*target.columns))
+    emptied = touched - {tuple(r) for r in kept.select(*partition_cols).distinct().collect()}
+    (balanced(kept, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+    for values in emptied:
+        folder = "/".join([path, *(f"{c}={v}" for c, v in zip(partition_cols, values, strict=True))])
+        empty = outdated.sparkSession.createDataFrame([], target.drop(*partition_cols).schema)
+        empty.write.mode("overwrite").parquet(folder)

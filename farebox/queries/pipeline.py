@@ -6,6 +6,7 @@ returns what it stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 from farebox.operators.merge import merge_into_table
 from farebox.plans import coverage as cov
-from farebox.plans import delivery, jobs
+from farebox.plans import delivery, jobs, zone_history
 from farebox.plans.gold import FACT_COLUMNS, build_dim_zone
 from farebox.plans.pipeline import TripPipeline
-from farebox.plans.silver import PARTITION_COLUMNS, SILVER_COLUMNS, with_partition_columns
+from farebox.plans.silver import (
+    PARTITION_COLUMNS, SILVER_COLUMNS, latest_versions, valid_period, with_partition_columns, with_trip_hash,
+)
+from farebox.plans.withdrawal import withdraw_from_stores
 from farebox.session import fresh_root
 from farebox.sources import bronze as bronze_src
 from farebox.sources import landing
-from farebox.sources.lookup import LOOKUP_COLUMNS, reload_lookup
+from farebox.sources.lookup import LOOKUP_COLUMNS, clean_lookup, reload_lookup
 from farebox.sources.store import Store
 from farebox.sources.tables import SERVICES, normalise_service, read_table
 
@@ -168,6 +172,29 @@ def full_refresh_models(spark: SparkSession, data_dir: str, withdrawn: str = RES
     return jobs.read_fact(spark, store)
 
 
+def withdraw_landed_files(spark: SparkSession, data_dir: str, service: str = "yellow", year: int = 2019, month: int = 2,
+                          suffix: str = RESEND_SUFFIX) -> DataFrame:
+    """Load every file, then take one service-month's files whose path ends in ``suffix`` back out of all layers."""
+    store = Store(fresh_root(spark, "withdraw"))
+    t = _tables(spark, data_dir)
+    files = t("landed_files")
+    bronze_src.load_bronze(spark, {s: t(f"{s}_trips") for s in SERVICES}, files, None, store.bronze, store.load_runs, raise_on_empty=False)
+    reload_lookup(t("taxi_zones"), store.lookup)
+    jobs.refresh_models(spark, store)
+    faulty = ((F.lower(F.trim("service")) == normalise_service(service)) & (F.col("year") == year) & (F.col("month") == month)
+              & F.col("file_path").endswith(suffix))
+    return withdraw_from_stores(spark, store, files, faulty)
+
+
+def keep_zone_history(spark: SparkSession, data_dir: str, revised_on: dt.datetime = dt.datetime(2019, 4, 1)) -> DataFrame:
+    """Store the lookup and its revision with their dates, and name every trip's zones as they were called at pickup."""
+    path = f"{fresh_root(spark, 'zone-history')}/zones"
+    p = TripPipeline(spark, data_dir)
+    zone_history.store_revision(spark, path, p.lookup)
+    history = zone_history.store_revision(spark, path, clean_lookup(p.table("taxi_zones_revised")), revised_on)
+    return zone_history.named_as_of_pickup(latest_versions(with_trip_hash(valid_period(p.staged()))), history)
+
+
 def load_complete_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivery against its announced row count and load only complete service-months."""
     t = _tables(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import reports, restatements, zones
+from farebox.plans import reports, restatements, revenue, routes, zones
 from farebox.plans.pipeline import TripPipeline
 
 
@@ -124,3 +124,23 @@ def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as it was known at the start of every month."""
     return restatements.revenue_as_reported(TripPipeline(spark, data_dir).staged())
+
+
+def revenue_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue split into fares, tips, tolls, taxes and surcharges, and what they leave unexplained."""
+    return revenue.revenue_by_component(revenue.trips_with_amounts(TripPipeline(spark, data_dir)))
+
+
+def settled_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with and without trips that were charged and then reversed."""
+    return revenue.settled_revenue(TripPipeline(spark, data_dir).staged())
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route, and how many pairs of them left within five minutes of each other."""
+    return routes.shared_ride_potential(TripPipeline(spark, data_dir).silver())
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel minutes between all zones, over known routes where no trip ran directly."""
+    return routes.zone_travel_times(TripPipeline(spark, data_dir).silver())

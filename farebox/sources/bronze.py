@@ -58,12 +58,13 @@ def files_to_load(files: DataFrame, runs: DataFrame | None) -> DataFrame:
     """Candidate files a load must read, with the reason: new, failed or changed.
 
     A file is done when the log has an ``ok`` row with the same path, size and
-    modification time; done files give no row.
+    modification time; done files give no row. Loads that were withdrawn for reloading don't count.
     """
     cands = candidate_files(files).select("file_path", "service", "year", "month", "size_bytes", "modified_at")
     if runs is None:
         return cands.select("file_path", "service", "year", "month", F.lit("new").alias("reason"))
-    log = runs.select(F.col("file_path").alias("_path"), F.col("size_bytes").alias("_size"),
+    released = runs.filter("status = 'released'").select("run_id", "file_path")
+    log = runs.join(released, ["run_id", "file_path"], "left_anti").select(F.col("file_path").alias("_path"), F.col("size_bytes").alias("_size"),
                       F.col("modified_at").alias("_mod"), "status")
     j = cands.join(bounded_broadcast(log), cands["file_path"] == log["_path"], "left")
     ok = F.col("status") == "ok"
@@ -164,7 +165,7 @@ def loads_in_force(log: DataFrame) -> DataFrame:
     """``run_id, src_file, loaded_at`` of every load that is recorded as ``ok`` and wasn't withdrawn."""
     return (log.groupBy("run_id", F.col("file_path").alias("src_file"))
             .agg(F.max(F.when(F.col("status") == "ok", F.col("loaded_at"))).alias("loaded_at"),
-                 F.count_if(F.col("status") == "withdrawn").alias("_withdrawn"))
+                 F.count_if(F.col("status").isin("withdrawn", "released")).alias("_withdrawn"))
             .filter(F.col("loaded_at").isNotNull() & (F.col("_withdrawn") == 0)).drop("_withdrawn"))
 
 
@@ -181,18 +182,19 @@ def committed_rows(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
     return bronze.join(loads, ["run_id", "src_file"], "left_semi").select(*bronze.columns)
 
 
-def withdraw_files(log: DataFrame, chosen: Column, runs_path: str, withdrawn_at: dt.datetime | None = None) -> int:
+def withdraw_files(log: DataFrame, chosen: Column, runs_path: str, withdrawn_at: dt.datetime | None = None, reload: bool = False) -> int:
     """Take files out of bronze by recording their loads as withdrawn; returns how many loads that were.
 
     ``chosen`` is a condition on the log's columns. The records become invisible at once and go away with the next
-    compaction. A withdrawn file is loaded again only after it has changed in the landing area.
+    compaction. A withdrawn file is loaded again only after it has changed in the landing area, or with ``reload`` by the next
+    load that lists it.
     """
     at = withdrawn_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     current = loads_in_force(log).select("run_id", F.col("src_file").alias("file_path"))
     out = cut_lineage(log.filter((F.col("status") == "ok") & chosen).join(current, ["run_id", "file_path"], "left_semi")
                       .dropDuplicates(["run_id", "file_path"])
                       .select("run_id", "file_path", "size_bytes", "modified_at", F.lit(at).cast("timestamp_ntz").alias("loaded_at"),
-                              F.lit("withdrawn").alias("status")))
+                              F.lit("released" if reload else "withdrawn").alias("status")))
     out.write.mode("append").parquet(runs_path)
     return out.count()
 
