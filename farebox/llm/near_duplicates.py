@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.shared import mapped, mounted_root, save_array, stored
+from farebox.llm.shared import mapped, mounted_root, release_memory, save_array, stored
 from farebox.llm.words import slices, token_hashes
 
 # Of pairs at a similarity of 0.8, all but three in a million agree in one of the bands.
@@ -79,6 +79,7 @@ def _write_sets(rows: DataFrame, root: str, words: int) -> DataFrame:
     names = ["doc_id", "text_key", "place", "grams", "set_key", "bands"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         file = TaskContext.get().partitionId() << 20  # room for a million batches of each task
         for b in slices(batches, HASHED_BYTES):
             sets = ngram_sets(b.column("text"), words)
@@ -189,6 +190,7 @@ def _linked(members: DataFrame, root: str, threshold: float) -> DataFrame:
              pa.chunked_array([pa.nulls(len(nodes), pa.int64()), pa.array(centre)]).combine_chunks()], ["node", "links", "other"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         held = None
         for b in batches:
             held = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
+from farebox.llm.shared import kept_by_worker
+
 # The split pattern that byte-level BPE vocabularies use when their file names none.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -110,7 +111,7 @@ class Encoder:
         return b"".join(out)
 
 
-@lru_cache(maxsize=4)
+@kept_by_worker(maxsize=4)
 def encoder(spec: str) -> Encoder:
     """The worker's encoder for a vocabulary file's content."""
     return Encoder(spec)

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.shared import stored
+from farebox.llm.shared import release_memory, stored
 
 LABELLED_ROWS = 20_000
 TELLING_WORDS = 2_000
@@ -109,6 +109,7 @@ def fit_models(docs: DataFrame, labels: DataFrame) -> tuple[Model, Model]:
 def rejection_evidence(models: tuple[Model, Model], text_col: str = "text") -> Column:
     """Probability, from the text alone, that a document is junk or toxic."""
     def score(texts: pd.Series) -> pd.Series:
+        release_memory()
         good = np.ones(len(texts))
         for m in models:
             good /= 1 + np.exp(np.clip(m.log_odds(texts.tolist()), -30, 30))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.near_duplicates import text_key
-from farebox.llm.shared import mapped, mounted_root, save_array, stored
+from farebox.llm.shared import mapped, mounted_root, release_memory, save_array, stored
 from farebox.llm.words import slices
 
 LENGTH = 100
@@ -87,6 +87,7 @@ def repeated_windows(texts: np.ndarray) -> np.ndarray:
 def _write_texts(docs: DataFrame, root: str) -> DataFrame:
     """Put the texts' bytes in mapped files and return all anchors, and a row with the place -1 - file for each file."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         file = TaskContext.get().partitionId() << 12
         for b in slices(batches):
             texts = pc.fill_null(b.column("text"), "").cast(pa.large_binary())
@@ -165,6 +166,7 @@ def _repeats(anchors: DataFrame, root: str) -> DataFrame:
              .select("hash", "place", F.coalesce(F.pmod(F.xxhash64("place", F.lit(1)), blocks), F.lit(-1)).cast("int").alias("block")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hashes = places = blocks = np.zeros(0, np.int64)
 
         def compare(upto: int) -> Iterator[pa.RecordBatch]:

@@ -4,15 +4,39 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import fresh_root
 
 
+_caches: list = []
+
+
+def kept_by_worker(maxsize: int) -> Callable[[Callable], Callable]:
+    """Keep a function's latest results in the Python worker for its next tasks, until a step calls ``release_memory``."""
+    def keep(function: Callable) -> Callable:
+        _caches.append(lru_cache(maxsize=maxsize)(function))
+        return _caches[-1]
+
+    return keep
+
+
+def release_memory() -> None:
+    """Drop what earlier steps keep in this Python worker.
+
+    Spark reuses its workers, so a vocabulary with hundreds of thousands of known words would take up their memory in all later steps.
+    """
+    for cache in _caches:
+        cache.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet and read back.
 
@@ -41,7 +65,7 @@ def save_array(path: str, array: np.ndarray) -> None:
     os.replace(passing, path)
 
 
-@lru_cache(maxsize=4096)
+@kept_by_worker(maxsize=4096)
 def mapped(path: str) -> np.ndarray:
     """The array at ``path``, mapped into memory: only the pages that are read are loaded."""
     array = np.load(path, mmap_mode="r")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.pretokens import CACHED_PRETOKENS, PreTokenizer
+from farebox.llm.shared import kept_by_worker
 
 NO_RANK = np.int32(2**31 - 1)
 BATCH_PRETOKENS = 200_000
@@ -124,7 +124,7 @@ class TokenCounter:
             counts[i] += sum(map(self._known.__getitem__, pretokens))
 
 
-@lru_cache(maxsize=4)
+@kept_by_worker(maxsize=4)
 def counter(spec: str) -> TokenCounter:
     """The worker's counter for a vocabulary file's content."""
     return TokenCounter(spec)

@@ -234,3 +234,12 @@ def test_classifier_finds_held_out_junk(spark):
     found = quality.classify(docs, labels).where("doc_id >= 200").collect()
     assert np.mean([(r.rejection > 0.5) == (r.doc_id % 4 == 0) for r in found]) > 0.98
     assert quality.classify(docs, labels.where("false")).count() == 401
+
+
+def test_a_later_step_frees_what_a_worker_keeps():
+    from farebox.llm import shared
+    made = shared.kept_by_worker(maxsize=2)(lambda name: [name])
+    kept = made("a")
+    assert made("a") is kept
+    shared.release_memory()
+    assert made("a") is not kept and made("a") == kept
