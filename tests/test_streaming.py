@@ -1,12 +1,18 @@
 """Streams end equal to the same work done at once."""
 
+import datetime as dt
+from functools import reduce
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from farebox.plans import reports as R
 from farebox.plans.pipeline import TripPipeline
 from farebox.plans.silver import valid_period
 from farebox.queries import streams
+from farebox.session import fresh_root
+from farebox.streaming import jobs as S
 from tests.test_jobs import same_rows
 
 
@@ -29,8 +35,6 @@ def test_bronze_stream_counts_every_file_once(spark, small_dir):
 
 
 def test_files_listed_after_the_start_reach_a_running_stream(spark, small_dir):
-    from farebox.session import fresh_root
-    from farebox.streaming import jobs as S
     p, root = TripPipeline(spark, small_dir), fresh_root(spark, "late-listing")
     first, second = (r["src_file"] for r in p.green_raw.select("src_file").distinct().orderBy("src_file").limit(2).collect())
 
@@ -77,7 +81,6 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     """A micro-batch merged twice (a replay after a failure) leaves the table as after one merge."""
     from farebox.operators.merge import merge_into_table
     from farebox.plans.silver import PARTITION_COLUMNS, VERSION_ORDER, with_partition_columns
-    from farebox.session import fresh_root
     p = TripPipeline(spark, small_dir)
     path = fresh_root(spark, "replay") + "/silver"
     batch = with_partition_columns(p.silver())
@@ -90,6 +93,39 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     assert twice.exceptAll(once).count() == 0
 
 
+def green_trip(spark, schema, hour, minute, file):
+    """A made-up green trip of ten minutes from zone 75 on 2019-03-05."""
+    start = dt.datetime(2019, 3, 5, hour, minute)
+    trip = {"lpep_pickup_datetime": start, "lpep_dropoff_datetime": start + dt.timedelta(minutes=10), "PULocationID": 75, "DOLocationID": 74,
+            "src_file": file}
+    return spark.createDataFrame([tuple(trip.get(c) for c in schema.names)], schema)
+
+
+def test_event_time_counts_include_files_listed_after_the_start(spark, small_dir):
+    """The counts need no lineage, so a listing that is older than a file costs none of its rows."""
+    p, root = TripPipeline(spark, small_dir), fresh_root(spark, "late-counts")
+    schema, nothing_listed = p.green_raw.schema, p.files.limit(0)
+    green_trip(spark, schema, 10, 5, "unlisted").write.parquet(f"{root}/landing/green")
+    S.count_pickup_hours(spark, f"{root}/landing", "green", schema, nothing_listed, f"{root}/counts", f"{root}/checkpoints/counts")
+    assert [tuple(r) for r in S.read_hour_counts(spark, f"{root}/counts").collect()] == [("green", dt.datetime(2019, 3, 5, 10), 1)]
+
+
+def test_watermark_drops_exactly_the_trips_of_closed_hours(spark, small_dir):
+    p, root = TripPipeline(spark, small_dir), fresh_root(spark, "watermark")
+    schema = p.green_raw.schema
+    arrivals = [
+        [(10, 10), (14, 20)],          # closes the hours that end by 12:20
+        [(10, 30), (13, 40), (18, 0)],  # the first is too late; closes the hours that end by 16:00
+        [(14, 50), (15, 10), (23, 0)],  # the first two are too late; closes the hours that end by 21:00
+    ]
+    for i, trips in enumerate(arrivals):
+        rows = reduce(DataFrame.union, [green_trip(spark, schema, *t, f"file-{i}") for t in trips])
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/landing/green")
+        S.zone_hours_with_watermark(spark, f"{root}/landing", "green", schema, p.files.limit(0), f"{root}/out", f"{root}/checkpoint")
+    got = {(r["hour_start"].hour, r["trips"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert got == {(10, 1), (13, 1), (14, 1), (18, 1)}
+
+
 def test_watermark_stream_never_exceeds_exact_counts(spark, small_dir):
     from pyspark.sql import functions as F
     staged = valid_period(TripPipeline(spark, small_dir).staged())
