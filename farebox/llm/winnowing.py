@@ -55,6 +55,36 @@ def positions(fingerprint: Column) -> Column:
     return F.transform(fingerprint, lambda x: F.lit(MAX_POSITION) - x.bitwiseAND(F.lit(MAX_POSITION)))
 
 
+def kept_by_first(fingerprint: Column, windows: Column) -> Column:
+    """What the first ``windows`` windows of a text keep, from its whole ``fingerprint``.
+
+    A hash is first kept where it enters a window as the smallest, or else where the one kept before it has left.
+    """
+    def place(x: Column) -> Column:
+        return F.lit(MAX_POSITION) - x.bitwiseAND(F.lit(MAX_POSITION))
+
+    def first_window(x: Column, i: Column) -> Column:
+        before = F.get(fingerprint, i - 1)
+        return F.when(i == 0, 0).when(x < before, place(x) - (WINDOW - 1)).otherwise(place(before) + 1)
+
+    return let(windows, lambda n: F.filter(fingerprint, lambda x, i: first_window(x, i) < n))
+
+
+def winnow_spliced(text: Column, size: Column, fingerprint: Column, other: Column, other_size: Column, other_fingerprint: Column) -> Column:
+    """``winnow`` of the first ``size`` characters of ``text`` followed by the first ``other_size`` ones of ``other``.
+
+    Both texts have been fingerprinted, so only the windows across the seam are hashed, unless a part is shorter than one window.
+    The sizes may not exceed those of the texts.
+    """
+    reach = GRAM + WINDOW - 2  # characters of a window but one
+    seam = winnow(F.concat(F.substring(text, size - reach + 1, F.lit(reach)), F.substring(other, F.lit(1), F.lit(reach))))
+    moved = lambda kept, by: let(by, lambda n: F.transform(kept, lambda x: x - n))  # the position is counted down in the lowest bits
+    joined = F.array_distinct(F.concat(kept_by_first(fingerprint, size - reach), moved(seam, size - reach),
+                                       moved(kept_by_first(other_fingerprint, other_size - reach), size)))
+    whole = winnow(F.concat(F.substring(text, F.lit(1), size), F.substring(other, F.lit(1), other_size)))
+    return F.when((size > reach) & (other_size > reach), joined).otherwise(whole)
+
+
 def digest(fingerprint: Column) -> Column:
     """A short text that stands for a whole fingerprint, positions included."""
     return F.md5(F.array_join(fingerprint.cast("array<string>"), " ").cast("binary"))
@@ -66,7 +96,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Fingerprint every row, and set beside it the text and hashes of the row with the next higher ``doc_id``.
+    """Fingerprint every row, and set beside it the text and fingerprint of the row with the next higher ``doc_id``.
 
     ``docs`` has ``doc_id`` and ``text``. The last row is followed by the first one. Null ids come first, and rows that share an id are ordered by their text's
     hash. Rows are dealt by id range into about ``parts`` groups, each with a copy of the next group's first row.
@@ -95,6 +125,6 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
              .select("doc_id", "text", F.explode("_places").alias("_place")).select("doc_id", "text", "_place.*"))
     order = Window.partitionBy("group").orderBy("extra", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     # Texts move once; each is fingerprinted where it arrives, and the next row reuses the result.
-    prints = dealt.repartition("group").withColumn("fingerprint", winnow(F.col("text"))).withColumn("hashes", hashes(F.col("fingerprint")))
-    return (prints.withColumns({"next_text": F.lead("text").over(order), "next_hashes": F.lead("hashes").over(order)})
+    prints = dealt.repartition("group").withColumn("fingerprint", winnow(F.col("text")))
+    return (prints.withColumns({"next_text": F.lead("text").over(order), "next_fingerprint": F.lead("fingerprint").over(order)})
             .where("extra = 0").drop("group", "extra"))

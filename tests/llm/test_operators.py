@@ -180,6 +180,17 @@ def test_fingerprints_equal_winnowing_window_by_window(spark):
         assert set(zip(r.h, (-p for p in r.at), strict=True)) == winnowed(texts[r.i] or "")
 
 
+def test_spliced_texts_are_fingerprinted_from_both_parts(spark):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("ab é日"), n)) for n in (0, 3, 30, 31, 32, 47, 90, 400)] + ["a" * 100, "ab" * 60]
+    rows = [(a, m, b, n) for a in texts for b in texts for m in {len(a), len(a) // 2} for n in {len(b), len(b) // 2, min(len(b), 31)}]
+    parts = spark.createDataFrame(rows, "a string, m int, b string, n int").repartition(8)
+    a, m, b, n = (F.col(c) for c in "ambn")
+    prints = parts.withColumns({"fa": winnowing.winnow(a), "fb": winnowing.winnow(b)})
+    whole = winnowing.winnow(F.concat(F.substring(a, F.lit(1), m), F.substring(b, F.lit(1), n)))
+    assert prints.where(winnowing.winnow_spliced(a, m, F.col("fa"), b, n, F.col("fb")) != whole).count() == 0
+
+
 def test_an_edit_leaves_the_rest_of_a_fingerprint(spark):
     text = "".join(np.random.default_rng(1).choice(list("abcdefgh"), 2000))  # no white space
     row = spark.createDataFrame([(text, text[:999] + "x" + text[1000:], text[500:531] + "y" * 40)], "a string, b string, c string").select(
