@@ -54,3 +54,10 @@ def test_stored_fact_reports_prune_months(spark, small_dir):
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,total_amount:double>" in text
     top = plan_text(reports.top_pickup_zones(jobs.read_fact(spark, store)))
     assert "TakeOrderedAndProject" in top
+
+
+def test_stored_silver_moves_trips_once_and_without_their_key(spark, small_dir):
+    text = plan_text(TripPipeline(spark, small_dir).silver(to_store=True))
+    shuffles = [[c.split("#")[0].strip() for c in keys.split(",")] for keys in re.findall(r"hashpartitioning\(([^)]*)\)", text)]
+    # the others reduce the zone lookup to one row per id
+    assert [keys[:-1] for keys in shuffles if keys[0] != "location_id"] == [["service_type", "_pickup_day"]]
