@@ -1,9 +1,15 @@
 """Merge, sync and check operators on tiny hand-built tables."""
 
+import contextlib
+import datetime as dt
+import io
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from farebox.operators.checks import duplicate_values, null_counts, orphan_rows
-from farebox.operators.merge import merge_into_table, sync_columns, upsert, upsert_covering, upsert_if_newer
+from farebox.operators.merge import merge_into_table, sync_columns, upsert, upsert_covering, upsert_dealt, upsert_if_newer
 
 
 def as_set(df):
@@ -58,3 +64,22 @@ def test_checks_count_failures(spark):
     child = spark.createDataFrame([(1,), (9,), (9,), (None,)], "fk long")
     parent = spark.createDataFrame([(1,)], "pk long")
     assert orphan_rows(child, "fk", parent, "pk").count() == 2
+
+
+def keyed_shuffles(df) -> int:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(mode="formatted")
+    return len(re.findall(r"hashpartitioning\(", text.getvalue()))
+
+
+def test_dealt_merge_equals_the_plain_ones_with_one_shuffle(spark):
+    layout = "k string, day date, part string, version int, x double"
+    day = dt.date(2019, 1, 1)
+    stored = spark.createDataFrame([("a", day, "p", 1, 1.0), ("b", day, "p", 5, 2.0), ("c", day, "q", 1, None)], layout)
+    batch = spark.createDataFrame([("b", day, "p", 4, 9.0), ("c", day, "q", 2, 8.0), ("d", day, "q", None, 7.0)], layout)
+    for order, plain in ((None, upsert(stored, batch, "k")), (["version"], upsert_if_newer(stored, batch, "k", ["version"]))):
+        merged = upsert_dealt(stored, batch, "k", ["part"], F.col("day"), order)
+        assert keyed_shuffles(merged) == 1
+        assert {tuple(r) for r in merged.select("k", "day", "part", "version", "x").collect()} == {
+            tuple(r) for r in plain.select("k", "day", "part", "version", "x").collect()}
