@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.plans.silver import valid_period
 from farebox.plans.staging import stage_bronze
 from farebox.sources.bronze import pack_variant
 
@@ -55,3 +56,9 @@ def test_bad_time_fails_the_load(spark):
     raw = spark.createDataFrame([("not a time", "f")], "tpep_pickup_datetime string, src_file string")
     with pytest.raises(Exception):
         stage_bronze(bronze_of(raw), "yellow").collect()
+
+
+def test_filters_do_not_unpack_records_again(spark, capsys):
+    raw = spark.createDataFrame([("2019-01-01 10:00:00", "f")], "tpep_pickup_datetime string, src_file string")
+    valid_period(stage_bronze(bronze_of(raw), "yellow")).explain()
+    assert capsys.readouterr().out.count("variant_get(") == 3
