@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions.expressions import (
     VALID_PERIOD_END, VALID_PERIOD_START, exact_ratio_round, money, month_text, ntz_literal,
-    rounded_count_share, wallclock_seconds_between, year_month,
+    rounded_count_share, trip_hash, wallclock_seconds_between, year_month,
 )
 from farebox.operators.checks import null_counts, orphan_rows
-from farebox.plans.silver import valid_period, with_trip_hash
+from farebox.plans.silver import TRIP_KEY, valid_period, with_trip_hash
 from farebox.plans.staging import NUMERIC_KEYS
 from farebox.session import bounded_broadcast
 
@@ -36,17 +36,20 @@ def period_filter_audit(staged: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_versions(staged: DataFrame) -> DataFrame:
-    """Trip keys sent more than once, and whether their versions disagree on the total."""
-    hashed = with_trip_hash(valid_period(staged))
-    return (hashed.groupBy("trip_hash")
-            .agg(F.min("service_type").alias("service_type"),
-                 F.count(F.lit(1)).alias("versions"),
+    """Trip keys sent more than once, and whether their versions disagree on the total.
+
+    All versions of a trip share its service and pickup day. Rows are dealt by these once, without their key, and counted where they arrive.
+    """
+    dealt = valid_period(staged).withColumn("_pickup_day", F.to_date("pickup_datetime")).repartition("service_type", "_pickup_day")
+    amount = F.col("total_amount")
+    return (dealt.withColumn("trip_hash", trip_hash(*TRIP_KEY)).groupBy("service_type", "_pickup_day", "trip_hash")
+            .agg(F.count(F.lit(1)).alias("versions"),
                  F.count_distinct("src_file").alias("files"),
-                 (F.count_distinct("total_amount") + F.max(F.col("total_amount").isNull().cast("int"))
-                  > 1).alias("amounts_differ"),
+                 ((F.count(amount) > 0) & ((F.min(amount) != F.max(amount)) | (F.count_if(amount.isNull()) > 0))).alias("amounts_differ"),
                  F.min("ingest_ts").alias("first_ingest"),
                  F.max("ingest_ts").alias("last_ingest"))
-            .filter(F.col("versions") > 1))
+            .filter(F.col("versions") > 1)
+            .select("trip_hash", "service_type", "versions", "files", "amounts_differ", "first_ingest", "last_ingest"))
 
 
 def negative_amount_trips(staged: DataFrame) -> DataFrame:

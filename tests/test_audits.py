@@ -43,3 +43,8 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_duplicate_versions_take_one_shuffle(spark, small_dir, capsys):
+    QA.duplicate_trip_versions(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
