@@ -1,7 +1,8 @@
 import contextlib
 import io
+import tempfile
 
-from farebox.session import bounded_broadcast, recommended_conf, spread_small_input
+from farebox.session import bounded_broadcast, recommended_conf, spread_small_input, write_partitioned
 
 
 def plan(df) -> str:
@@ -37,3 +38,17 @@ def test_recommended_conf_sizes_shuffles_from_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(recommended_conf(1, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_partitioned_writes_append_and_replace(spark):
+    path, setting = tempfile.mkdtemp(prefix="parts-") + "/t", "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(90).selectExpr("id", "id % 30 as part").coalesce(1)  # more folders than are open at once
+    write_partitioned(rows, path, ["part"])
+    write_partitioned(rows, path, ["part"])
+    assert spark.read.parquet(path).count() == 180
+    write_partitioned(rows.filter("part = 3"), path, ["part"], "dynamic")
+    assert spark.read.parquet(path).groupBy("part").count().filter("count != 6").collect() == [(3, 3)]
+    write_partitioned(rows.filter("part = 3"), path, ["part"], "static")
+    assert spark.read.parquet(path).count() == 3
+    assert spark.conf.get(setting) == before
