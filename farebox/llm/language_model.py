@@ -166,6 +166,18 @@ def discounted(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
     return np.maximum(counts - np.array([0.0, *discounts])[np.minimum(counts, 3)], 0.0)
 
 
+def squeezed(array: np.ndarray) -> bytes:
+    """The array compressed for its way to another task: first the lowest byte of all values, then the next, since upper ones are mostly alike."""
+    return array.size.to_bytes(8, "little") + pa.compress(array.view(np.uint8).reshape(array.size, array.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(data: pa.Buffer, dtype: type) -> np.ndarray:
+    """The array that ``squeezed`` compressed."""
+    size, width = int.from_bytes(data[:8].to_pybytes(), "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(dtype).ravel()
+
+
 def _packed(schema: str, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     """The rows in batches of about BATCH_BYTES, so that neither side of the pipe to Spark holds all of them twice."""
     names = [part.split()[0] for part in schema.split(", ")]
@@ -175,7 +187,7 @@ def _packed(schema: str, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
 
     held, size = [], 0
     for row in rows:
-        held.append([x.tobytes() if isinstance(x, np.ndarray) else int(x) for x in row])
+        held.append([squeezed(x) if isinstance(x, np.ndarray) else int(x) for x in row])
         size += sum(len(x) for x in held[-1] if isinstance(x, bytes))
         if size >= BATCH_BYTES:
             yield batch()
@@ -185,7 +197,7 @@ def _packed(schema: str, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), dtype) for x in table.column(name)]
+    return [unsqueezed(x.as_buffer(), dtype) for x in table.column(name)]
 
 
 COUNTS = "shard long, keys binary, counts binary"
@@ -339,7 +351,7 @@ def _count_triples(docs: DataFrame, files: Files) -> Files:
     words = types.where("shard >= 0").groupBy("shard").applyInArrow(gather, "n1 long, n2 long, n3 long, n4 long")
     of_words = np.sum([list(r) for r in stored(words, "word-types").collect()], axis=0).tolist()
     kinds = types.where("shard < 0").drop("shard").collect()
-    found = np.sum([np.concatenate([np.frombuffer(x, np.int64) for x in row]) for row in kinds], axis=0).tolist()
+    found = np.sum([np.concatenate([unsqueezed(pa.py_buffer(x), np.int64) for x in row]) for row in kinds], axis=0).tolist()
     return Files(files.root, files.shards, files.vocabulary, files.tokens,
                  tuple(map(kneser_ney_discounts, (found[5:], found[:4], of_words))), found[4])
 

@@ -211,6 +211,14 @@ def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
     assert {r.score for r in language_model.score(docs, None).collect()} == {0.0}
 
 
+def test_counts_of_the_language_model_travel_compressed():
+    values = np.arange(100_000, dtype=np.uint32) * 163 % 1_000_003
+    for array in (values, np.ones(100_000, np.int64), values[:0]):
+        sent = language_model.squeezed(array)
+        assert len(sent) < 0.7 * array.nbytes + 100
+        assert np.array_equal(language_model.unsqueezed(pa.py_buffer(sent), array.dtype), array)
+
+
 def test_language_model_weighs_a_word_by_the_two_before_it(spark):
     # Made-up texts: both "cold night" and "cold morning" occur as often, but after different words.
     texts = ["one cold night fell", "that cold morning fell", "one cold night came", "that cold morning came"]
