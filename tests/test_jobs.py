@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from farebox.operators.checks import DataTestFailure
 from farebox.plans.jobs import (
-    build_gold, load_months, merge_silver_incremental, read_fact, read_silver, rekey_fact, run_periods, write_silver_full,
+    build_gold, files_of_periods, load_months, merge_silver_incremental, read_fact, read_silver, rekey_fact, run_periods, validate_periods,
+    write_silver_full,
 )
 from farebox.plans.quality import data_tests, enforce
 from farebox.plans.pipeline import TripPipeline
@@ -167,6 +168,18 @@ def test_a_refresh_leaves_nothing_of_withdrawn_files(spark, small_dir):
     assert fact.count() < p.silver().count()
 
 
+def test_service_months_are_picked_without_a_join(spark, capsys):
+    listing = spark.createDataFrame([("a", " Yellow", 2019, 1), ("b", "green", 2019, 1), ("c", "yellow", 2019, 2), ("d", "yellow", None, 1)],
+                                    "file_path string, service string, year int, month int")
+    picked = files_of_periods(listing, [("yellow", 2019, 1), ("green", 2019, 1)])
+    assert {r.file_path for r in picked.collect()} == {"a", "b"}
+    capsys.readouterr()
+    picked.explain()
+    assert "Join" not in capsys.readouterr().out
+    with pytest.raises(ValueError, match="'green', 2019, 2"):
+        validate_periods(listing, [("yellow", 2019, 2), ("green", 2019, 2)])
+
+
 def test_load_month_rejects_unknown_service(spark, small_dir):
     with pytest.raises(ValueError):
         QP.load_month(spark, small_dir, service="fhv")
